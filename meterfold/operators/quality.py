@@ -362,8 +362,8 @@ SELECT * EXCLUDE (copy) FROM (
 
 DUPLICATE_WIDE_ROWS_SQL = """
 SELECT meter_number, account_number, channel, data_type, start_date, CAST(received_at AS TIMESTAMP) AS received_at,
-       count(*) AS copies
-FROM meter_days GROUP BY ALL HAVING count(*) >= 2
+       copies
+FROM (SELECT *, count(*) AS copies FROM meter_days GROUP BY ALL) AS g WHERE copies >= 2
 """
 
 CONFLICTING_READINGS_SQL = with_clean(
