@@ -17,7 +17,7 @@ from meterfold.operators import approx, quality, registry as reg, timeseries, us
 from meterfold.operators.filters import lookup_account, lookup_meter
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
-from meterfold.plans import report
+from meterfold.plans import incremental, report
 from meterfold.plans.clean import clean_readings, sort_readings
 from meterfold.plans.clean import clean_readings_as_coded as _as_coded
 from meterfold.schema import CLEAN_COLUMNS
@@ -86,6 +86,18 @@ def publish_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_registry_csv(spark, path)
 
 
+def incremental_clean_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each arrival day into a stored clean table; return it with first arrival dates."""
+    work = run_folder(spark, "incremental_clean_merge")
+    return incremental.incremental_clean_merge(spark, read_meter_days(spark, tables_dir), work)
+
+
+def upsert_latest_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert each arrival day into a clean table that keeps only the latest delivery per key."""
+    work = run_folder(spark, "upsert_latest_resends")
+    return incremental.upsert_latest_resends(spark, read_meter_days(spark, tables_dir), work)
+
+
 def quarantine_rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every rejected melted reading with its reason to a quarantine table."""
     path = os.path.join(run_folder(spark, "quarantine_rejected_readings"), "quarantine")

@@ -30,16 +30,15 @@ def dedup_readings(long: DataFrame) -> DataFrame:
     return long.dropDuplicates()
 
 
-def clean_readings(
+def passing_readings(
     wide: DataFrame,
     types: Sequence[str] = ACCEPTED_DATA_TYPES,
     good: Sequence[str] = GOOD_QC_CODES,
     extra_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Accepted, good-quality, present, distinct hourly readings.
+    """Melted readings of an accepted type with a good code and a value, repeats kept.
 
-    ``extra_cols`` (for example ``received_at``) are carried and take part
-    in duplicate removal.
+    The type filter runs before the melt, so it reaches the Parquet scan.
     """
     return (
         wide.transform(filter_data_types, types)
@@ -47,10 +46,23 @@ def clean_readings(
         .transform(filter_good_qc, good)
         .transform(filter_value_present)
         .select(*CLEAN_COLUMNS, *extra_cols)
-        .transform(dedup_readings)
     )
 
 
+def clean_readings(
+    wide: DataFrame,
+    types: Sequence[str] = ACCEPTED_DATA_TYPES,
+    good: Sequence[str] = GOOD_QC_CODES,
+    extra_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Accepted, good-quality, present, distinct hourly readings.
+
+    ``extra_cols`` (for example ``received_at``) are carried and take part
+    in duplicate removal.
+    """
+    return passing_readings(wide, types, good, extra_cols).transform(dedup_readings)
+
+
 def sort_readings(long: DataFrame) -> DataFrame:
     """Ascending by account, meter, data type, date and hour; nulls first."""
     return long.orderBy(*[F.col(c).asc_nulls_first() for c in SORT_KEY])
