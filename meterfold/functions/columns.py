@@ -18,6 +18,25 @@ WHITESPACE = " \t\n\r\f\u000b"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# The same set as a Spark SQL expression, for projections written as SQL text.
+WHITESPACE_SQL_EXPR = "concat(' ', char(9), char(10), char(13), char(12), char(11))"
+
+
+def trimmed_sql(expr: str) -> str:
+    """SQL text: ``expr`` without surrounding white space."""
+    return f"trim(BOTH {WHITESPACE_SQL_EXPR} FROM {expr})"
+
+
+def finite_double_sql(expr: str) -> str:
+    """SQL text: ``expr`` parsed as a finite double, else null."""
+    t = trimmed_sql(expr)
+    pattern = NUMBER_PATTERN.replace("\\", "\\\\")  # SQL string literals unescape backslashes
+    return (
+        f"CASE WHEN {t} RLIKE '{pattern}' AND abs(try_cast({t} AS DOUBLE)) < double('inf') "
+        f"THEN try_cast({t} AS DOUBLE) END"
+    )
+
+
 def trimmed(c: Column | str) -> Column:
     """Remove surrounding white space; null stays null, empty stays empty."""
     return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterfold.operators import approx, quality, registry as reg, timeseries, usage
+from meterfold.operators import approx, profiles, quality, registry as reg, timeseries, usage
 from meterfold.operators.filters import lookup_account, lookup_meter
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
@@ -379,3 +379,16 @@ def approx_distinct_meters_by_day(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_reading_quantiles_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_reading_quantiles_by_hour(_clean(spark, tables_dir))
+
+
+# Load shapes
+
+
+def meter_load_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Eight clusters of meters with similar daily load shape."""
+    return profiles.kmeans_profiles(_clean(spark, tables_dir), k)
+
+
+def service_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service class predicted from load shape, learned from registered meters."""
+    return profiles.service_type_classifier(_clean(spark, tables_dir), read_registry(spark, tables_dir))

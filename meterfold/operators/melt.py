@@ -10,18 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from meterfold.functions.columns import finite_double, trimmed
+from meterfold.functions.columns import finite_double_sql, trimmed_sql
 from meterfold.functions.sql import CELLS_SQL, IDS_SQL, NUMBER_REGEX_SQL, WHITESPACE_SQL
 from meterfold.schema import DESCRIPTIVE_COLUMNS, HOURS
 
 
-def _hour_cells(fields: dict[str, callable]) -> Column:
-    return F.array(
-        *[F.struct(*[make(h).alias(name) for name, make in fields.items()]) for h in HOURS]
+def _hour_cells(fields: dict[str, callable]) -> str:
+    """SQL text of ``inline(array(named_struct(...) per hour))``; built as one expression
+    so a 24-hour projection costs one call into the JVM."""
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{name}', {make(h)}" for name, make in fields.items()) + ")" for h in HOURS
     )
+    return f"inline(array({structs}))"
 
 
 def melt_hourly(
@@ -36,12 +38,12 @@ def melt_hourly(
     """
     cells = _hour_cells(
         {
-            "interval_hour": lambda h: F.lit(h),
-            "qc_code": lambda h: trimmed(F.col(f"qc_{h}")),
-            "interval_value": lambda h: F.col(f"interval_{h}"),
+            "interval_hour": lambda h: str(h),
+            "qc_code": lambda h: trimmed_sql(f"qc_{h}"),
+            "interval_value": lambda h: f"interval_{h}",
         }
     )
-    return wide.select(*id_cols, *extra_cols, F.inline(cells))
+    return wide.selectExpr(*[f"`{c}`" for c in (*id_cols, *extra_cols)], cells)
 
 
 def melt_labeled(
@@ -59,13 +61,13 @@ def melt_labeled(
     """
     cells = _hour_cells(
         {
-            interval_hour_col: lambda h: F.lit(h),
-            interval_value_col: lambda h: F.col(f"interval_{h}"),
-            qc_code_col: lambda h: F.lit(f"QC#{h}"),
-            qcc_value_col: lambda h: finite_double(F.col(f"qc_{h}")),
+            interval_hour_col: lambda h: str(h),
+            interval_value_col: lambda h: f"interval_{h}",
+            qc_code_col: lambda h: f"'QC#{h}'",
+            qcc_value_col: lambda h: finite_double_sql(f"qc_{h}"),
         }
     )
-    return wide.select(*id_cols, F.inline(cells))
+    return wide.selectExpr(*[f"`{c}`" for c in id_cols], cells)
 
 
 def project_columns(long: DataFrame, cols: Sequence[str]) -> DataFrame:

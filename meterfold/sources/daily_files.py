@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterfold.functions.columns import finite_double, parse_file_date, trimmed
-from meterfold.schema import FILE_FIELD_NAMES, WIDE_SCHEMA
+from meterfold.functions.columns import finite_double_sql, trimmed, trimmed_sql
+from meterfold.schema import FILE_DATE_FORMATS, FILE_FIELD_NAMES, WIDE_SCHEMA
 
 DELIVERY = ["file_name", "received_at"]
 
@@ -55,29 +55,26 @@ def header_positions(files: DataFrame) -> DataFrame:
     headers = files.where(F.col("line_no") == 1).select(
         *DELIVERY, F.transform(split_fields(F.col("line")), lambda x: trimmed(x)).alias("header")
     )
-    positions = F.struct(
-        *[F.array_position("header", F.lit(name)).cast("int").alias(col) for col, name in FILE_FIELD_NAMES.items()]
+    positions = "named_struct(" + ", ".join(
+        f"'{col}', CAST(array_position(header, '{name}') AS INT)" for col, name in FILE_FIELD_NAMES.items()
+    ) + ") AS pos"
+    valid = " AND ".join(f"pos.`{c}` > 0" for c in FILE_FIELD_NAMES) + " AS valid_header"
+    return headers.selectExpr(*DELIVERY, "CAST(size(header) AS INT) AS header_fields", positions).selectExpr(
+        "*", valid
     )
-    valid = F.forall(F.array(*[F.col(f"pos.{c}") for c in FILE_FIELD_NAMES]), lambda p: p > 0)
-    return headers.select(
-        *DELIVERY, F.size("header").cast("int").alias("header_fields"), positions.alias("pos")
-    ).select("*", valid.alias("valid_header"))
 
 
-def _field(col: str) -> Column:
-    raw = F.try_element_at(F.col("fields"), F.col(f"pos.{col}"))
-    return F.nullif(raw, F.lit(""))
-
-
-def _typed(col: str, dtype: str) -> Column:
-    v = _field(col)
+def _typed_sql(col: str, dtype: str) -> str:
+    """SQL text of one wide column taken from a line's fields by header position."""
+    v = f"nullif(try_element_at(fields, pos.`{col}`), '')"
     if col == "start_date":
-        return parse_file_date(trimmed(v))
+        t = trimmed_sql(v)
+        return "coalesce(" + ", ".join(f"try_to_date({t}, '{fmt}')" for fmt in FILE_DATE_FORMATS) + ")"
     if dtype == "int":
-        t = trimmed(v)
-        return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
+        t = trimmed_sql(v)
+        return f"CASE WHEN {t} RLIKE '{INT_PATTERN}' THEN try_cast({t} AS INT) END"
     if dtype == "double":
-        return finite_double(v)
+        return finite_double_sql(v)
     return v
 
 
@@ -104,8 +101,8 @@ def parse_daily_files(files: DataFrame) -> ParsedFiles:
     )
     bound = lines.join(positions, DELIVERY, "inner")
     types = {f.name: f.dataType.simpleString() for f in WIDE_SCHEMA.fields}
-    wide = bound.where("valid_header").select(
-        *[_typed(c, types[c]).alias(c) for c in FILE_FIELD_NAMES],
+    wide = bound.where("valid_header").selectExpr(
+        *[f"{_typed_sql(c, types[c])} AS `{c}`" for c in FILE_FIELD_NAMES],
         "received_at",
     )
     n_fields = F.size("fields").cast("int")
