@@ -20,6 +20,7 @@ from meterfold.operators.melt import melt_labeled as _melt_labeled
 from meterfold.plans import incremental, report
 from meterfold.plans.clean import clean_readings, sort_readings
 from meterfold.plans.clean import clean_readings_as_coded as _as_coded
+from meterfold.functions.sql import usage_sql, with_clean
 from meterfold.schema import CLEAN_COLUMNS
 from meterfold.session import run_folder
 from meterfold.sources import sinks
@@ -392,3 +393,18 @@ def meter_load_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8
 def service_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service class predicted from load shape, learned from registered meters."""
     return profiles.service_type_classifier(_clean(spark, tables_dir), read_registry(spark, tables_dir))
+
+
+# Reference SQL of the lookups (DuckDB).
+
+LOOKUP_ACCOUNT_SQL = with_clean(f"SELECT * FROM clean WHERE account_number = '{DEFAULT_ACCOUNT}'")
+
+_TOP_METER_SQL = (
+    f"SELECT meter_number FROM clean GROUP BY meter_number ORDER BY {usage_sql()} DESC, meter_number LIMIT 1"
+)
+
+LOOKUP_METER_SQL = with_clean(f"SELECT * FROM clean WHERE meter_number = ({_TOP_METER_SQL})")
+
+SQL_METER_LOOKUP_SQL = with_clean(
+    f"SELECT dt, meter_number, conversion_factor FROM clean WHERE meter_number = ({_TOP_METER_SQL})"
+)

@@ -75,12 +75,17 @@ def project_columns(long: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.select(*cols)
 
 
-MELT_HOURLY_SQL = f"""
+def melt_hourly_sql(source: str = "meter_days", extra: str = "") -> str:
+    """SQL text of the hourly melt of ``source`` (a table name or a parenthesised query)."""
+    return f"""
 SELECT {IDS_SQL}, CAST(c.h AS INTEGER) AS interval_hour, trim(c.q, {WHITESPACE_SQL}) AS qc_code,
-       c.v AS interval_value
-FROM meter_days, unnest([{CELLS_SQL}]) AS t(c)
+       c.v AS interval_value{extra}
+FROM {source} AS w, unnest([{CELLS_SQL}]) AS t(c)
 """
 
+
+MELT_HOURLY_SQL = melt_hourly_sql()
+
 MELT_LABELED_SQL = f"""
 SELECT dt, meter_number, account_number, serial_number, port, channel, conversion_factor, data_type,
        start_date, CAST(c.h AS INTEGER) AS interval_hour, c.v AS interval_value, 'QC#' || c.h AS qc_code,

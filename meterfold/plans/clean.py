@@ -21,7 +21,7 @@ from meterfold.operators.filters import (
     filter_value_present,
 )
 from meterfold.functions.sql import ACCEPTED_SQL
-from meterfold.operators.melt import MELT_HOURLY_SQL, MELT_LABELED_SQL, melt_hourly, melt_labeled
+from meterfold.operators.melt import MELT_LABELED_SQL, melt_hourly, melt_hourly_sql, melt_labeled
 from meterfold.schema import ACCEPTED_DATA_TYPES, CLEAN_COLUMNS, GOOD_QC_CODES, SORT_KEY
 
 
@@ -82,12 +82,22 @@ def clean_readings_as_coded(wide: DataFrame, label: str = "QC#3") -> DataFrame:
     )
 
 
-CLEAN_READINGS_SQL = f"""
-SELECT DISTINCT * FROM ({MELT_HOURLY_SQL}) AS long
+def passing_readings_sql(source: str = "meter_days", extra: str = "") -> str:
+    """SQL text of the melted readings of ``source`` that pass the filters, repeats kept."""
+    return f"""
+SELECT * FROM ({melt_hourly_sql(source, extra)}) AS long
 WHERE data_type IN ({ACCEPTED_SQL}) AND qc_code = '3'
   AND interval_value IS NOT NULL AND NOT isnan(interval_value)
 """
 
+
+def clean_readings_sql(source: str = "meter_days") -> str:
+    """SQL text of the clean readings of ``source``."""
+    return f"SELECT DISTINCT * FROM ({passing_readings_sql(source)}) AS passing"
+
+
+CLEAN_READINGS_SQL = clean_readings_sql()
+
 # The sorted export; engines agree on the rows, the order is checked separately.
 CLEAN_METER_READINGS_SQL = CLEAN_READINGS_SQL
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold.functions.columns import usage, usage_text
+from meterfold.functions.sql import usage_sql, with_clean
 from meterfold.operators.filters import filter_service_type
 from meterfold.operators.quality import FULL_DAY_MASK, series_day_masks
 from meterfold.operators.registry import key_usage_exact, top_per_group
@@ -162,3 +163,70 @@ def daily_answer_report(clean: DataFrame, registry: DataFrame, days: DataFrame)
     return _report(grid, answers, ["start_date"], n_registered).select(
         "start_date", "number", "answer", "points"
     )
+
+
+def _usage_text_sql(expr: str) -> str:
+    return f"CAST(CAST(round({expr}, 3) AS DECIMAL(38,3)) AS VARCHAR)"
+
+
+def _catalog_sql() -> str:
+    rows = ", ".join(f"({n}, '{q}', {p})" for n, q, p in QUESTIONS)
+    return f"(SELECT * FROM (VALUES {rows}) AS q(number, question, points))"
+
+
+def _report_sql(keys: str, grid: str) -> str:
+    """Answers per period; ``keys`` is '' for the whole period or 'start_date, ' per day."""
+    u = usage_sql()
+    k = keys.rstrip(", ")
+    part = f"PARTITION BY {k}" if k else ""
+    on = "".join(f"a.{c.strip()} = g.{c.strip()} AND " for c in k.split(",") if c.strip())
+    series_unit = "DISTINCT account_number, meter_number, data_type" if not k else (
+        "account_number, meter_number, data_type, start_date"
+    )
+    return with_clean(
+        f""", meter_u AS (SELECT {keys}meter_number, {u} AS u FROM clean GROUP BY ALL),
+top AS (SELECT *, row_number() OVER ({part} ORDER BY u DESC, meter_number) AS r FROM meter_u),
+hour_u AS (SELECT {keys}interval_hour AS h, {u} AS u FROM clean GROUP BY ALL),
+peak AS (SELECT *, row_number() OVER ({part} ORDER BY u DESC, h) AS r FROM hour_u),
+residential AS (
+  SELECT {keys}{u} AS u FROM clean AS c
+  WHERE EXISTS (SELECT 1 FROM meter_registry AS m WHERE m.account_number = c.account_number
+                AND m.meter_number = c.meter_number AND m.service_type = 'Residential')
+  GROUP BY ALL),
+basics AS (SELECT {keys}count(*) AS n, {u} AS total,
+                  {usage_sql("CASE WHEN interval_hour = 7 THEN interval_value END")} AS h7
+           FROM clean GROUP BY ALL),
+reporting AS (SELECT {keys}count(DISTINCT meter_number) AS n FROM clean
+              WHERE meter_number IN (SELECT meter_number FROM meter_registry) GROUP BY ALL),
+incomplete AS (SELECT {keys}count(*) AS n FROM (
+    SELECT {series_unit} FROM (
+      SELECT account_number, meter_number, data_type, start_date, count(DISTINCT interval_hour) AS hours
+      FROM clean GROUP BY ALL) AS d
+    WHERE hours BETWEEN 1 AND 23) AS s GROUP BY ALL),
+registered AS (SELECT count(DISTINCT meter_number) AS n FROM meter_registry),
+answers AS (
+  SELECT {keys}1 AS number, CAST(n AS VARCHAR) AS answer FROM basics
+  UNION ALL SELECT {keys}2, {_usage_text_sql("total")} FROM basics
+  UNION ALL SELECT {keys}3, {_usage_text_sql("u")} FROM residential
+  UNION ALL SELECT {keys}4, {_usage_text_sql("h7")} FROM basics
+  UNION ALL SELECT {keys}2 * r + 3, meter_number FROM top WHERE r <= 2
+  UNION ALL SELECT {keys}2 * r + 4, {_usage_text_sql("u")} FROM top WHERE r <= 2
+  UNION ALL SELECT {keys}9, CAST(h AS VARCHAR) FROM peak WHERE r = 1
+  UNION ALL SELECT {keys}10, {_usage_text_sql("u")} FROM peak WHERE r = 1
+  UNION ALL SELECT {keys}11, CAST((SELECT n FROM registered) - n AS VARCHAR) FROM reporting
+  UNION ALL SELECT {keys}12, CAST(n AS VARCHAR) FROM incomplete
+)
+SELECT {"g.start_date, " if k else ""}CAST(g.number AS BIGINT) AS number,{"" if k else " g.question,"}
+       CASE WHEN g.number IN (1, 12) THEN coalesce(a.answer, '0')
+            WHEN g.number = 11 THEN coalesce(a.answer, CAST((SELECT n FROM registered) AS VARCHAR))
+            ELSE a.answer END AS answer,
+       CAST(g.points AS BIGINT) AS points
+FROM {grid} AS g LEFT JOIN answers AS a ON {on}a.number = g.number"""
+    )
+
+
+USAGE_ANSWER_REPORT_SQL = _report_sql("", _catalog_sql())
+
+DAILY_ANSWER_REPORT_SQL = _report_sql(
+    "start_date, ", f"(SELECT d.start_date, q.* FROM (SELECT DISTINCT start_date FROM meter_days) AS d, {_catalog_sql()} AS q)"
+)

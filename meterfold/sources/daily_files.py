@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.functions.columns import finite_double_sql, trimmed, trimmed_sql
+from meterfold.plans.clean import clean_readings_sql
 from meterfold.schema import FILE_DATE_FORMATS, FILE_FIELD_NAMES, WIDE_SCHEMA
 
 DELIVERY = ["file_name", "received_at"]
@@ -112,3 +113,47 @@ def parse_daily_files(files: DataFrame) -> ParsedFiles:
         .where(F.col("reason").isNotNull())
     )
     return ParsedFiles(wide=wide, quarantine=quarantine)
+
+
+def _field_sql(col: str, dtype: str) -> str:
+    v = f"nullif(fields[list_position(header, '{FILE_FIELD_NAMES[col]}')], '')"
+    t = f"trim({v})"
+    if col == "start_date":
+        return f"coalesce(CAST(try_strptime({t}, '%Y-%m-%d') AS DATE), CAST(try_strptime({t}, '%m/%d/%Y') AS DATE))"
+    if dtype == "int":
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+    if dtype == "double":
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
+        )
+    return v
+
+
+_TYPES = {f.name: f.dataType.simpleString() for f in WIDE_SCHEMA.fields}
+
+# Wide rows of valid deliveries, fields bound by header name.
+DAILY_FILES_WIDE_SQL = f"""
+SELECT {", ".join(f"{_field_sql(c, _TYPES[c])} AS {c}" for c in FILE_FIELD_NAMES)}, received_at
+FROM (
+  SELECT l.file_name, l.received_at, string_split(l.line, '|') AS fields, h.header
+  FROM daily_files AS l
+  JOIN (SELECT file_name, received_at, list_transform(string_split(line, '|'), lambda x: trim(x)) AS header
+        FROM daily_files WHERE line_no = 1) AS h
+    ON l.file_name = h.file_name AND l.received_at = h.received_at
+  WHERE l.line_no <> 1
+) AS bound
+WHERE {" AND ".join(f"list_position(header, '{n}') IS NOT NULL" for n in FILE_FIELD_NAMES.values())}
+"""
+
+SCAN_RAW_TEXT_SQL = """
+SELECT l.file_name, CAST(l.received_at AS TIMESTAMP) AS received_at, l.line_no, string_split(l.line, '|') AS fields,
+       CAST(len(string_split(l.line, '|')) AS INTEGER) AS n_fields,
+       CAST(len(string_split(h.line, '|')) AS INTEGER) AS header_fields
+FROM daily_files AS l
+LEFT JOIN (SELECT * FROM daily_files WHERE line_no = 1) AS h
+  ON l.file_name = h.file_name AND l.received_at = h.received_at
+WHERE l.line_no <> 1
+"""
+
+CLEAN_DAILY_FILES_SQL = clean_readings_sql(f"({DAILY_FILES_WIDE_SQL})")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterfold.plans.clean import passing_readings
 from meterfold.plans.incremental import path_exists, stored_days
 from meterfold.schema import CLEAN_COLUMNS
-from meterfold.sources.daily_files import parse_daily_files
+from meterfold.sources.daily_files import CLEAN_DAILY_FILES_SQL, parse_daily_files
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 
@@ -82,3 +82,6 @@ def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
     """Quarantined lines, one row per delivered line even if a batch was replayed."""
     q = spark.read.parquet(os.path.join(work, "quarantine"))
     return q.drop("batch_id").dropDuplicates(["file_name", "received_at", "line_no"])
+
+
+STREAM_DAILY_FILES_INGEST_SQL = CLEAN_DAILY_FILES_SQL
