@@ -42,10 +42,8 @@ def clean_meter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the wide readings; write them sorted as one Parquet and one CSV file."""
     out = run_folder(spark, "clean_meter_readings")
     parquet_path, csv_path = os.path.join(out, "parquet"), os.path.join(out, "csv")
-    sinks.write_clean_parquet(_clean(spark, tables_dir), parquet_path)
-    stored = spark.read.parquet(parquet_path)
-    sinks.write_clean_csv(stored, csv_path)
-    return stored
+    sinks.export_clean(_clean(spark, tables_dir), parquet_path, csv_path)
+    return spark.read.parquet(parquet_path)
 
 
 def clean_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,12 +51,14 @@ def clean_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "clean_daily_files")
     parsed = parse_daily_files(read_daily_files(spark, tables_dir))
     parsed.quarantine.write.parquet(os.path.join(out, "quarantine"))
-    clean = clean_readings(parsed.wide)
     parquet_path = os.path.join(out, "parquet")
-    sinks.write_clean_parquet(clean, parquet_path)
-    stored = spark.read.parquet(parquet_path)
-    sinks.write_clean_csv(stored, os.path.join(out, "csv"))
-    return stored
+    sinks.export_clean(clean_readings(parsed.wide), parquet_path, os.path.join(out, "csv"))
+    return spark.read.parquet(parquet_path)
+
+
+def daily_files_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the raw daily files set aside while parsing, with the reason."""
+    return parse_daily_files(read_daily_files(spark, tables_dir)).quarantine
 
 
 def clean_readings_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:

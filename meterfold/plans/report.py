@@ -3,9 +3,9 @@
 Both variants share one plan shape: a handful of aggregates over the clean
 table, grouped by the report period (a constant for the whole period, the
 reading day otherwise), are turned into (period, number, answer) rows and
-joined to a grid of period x question. The cleaning shuffle is computed
-once and reused by every branch; the only value fetched to the driver is
-the registry's distinct meter count.
+joined to a grid of period x question. The clean table is checkpointed
+once, so the branches read it instead of each repeating the cleaning; the
+only value fetched to the driver is the registry's distinct meter count.
 """
 
 from __future__ import annotations
@@ -145,19 +145,25 @@ def _report(grid: DataFrame, answers: DataFrame, keys: list[str], n_registered:
     return joined.select(*keys, "number", "question", answer.alias("answer"), "points")
 
 
-def usage_answer_report(clean: DataFrame, registry: DataFrame) -> DataFrame:
-    """Twelve rows (number, question, answer, points) over all clean readings."""
+def usage_answer_report(clean: DataFrame, registry: DataFrame, materialize: bool = True) -> DataFrame:
+    """Twelve rows (number, question, answer, points) over all clean readings.
+
+    ``materialize=False`` skips the checkpoint when ``clean`` is already a stored table.
+    """
     spark = clean.sparkSession
     n_registered = registered_meters(registry)
-    keyed = clean.withColumn(_PERIOD, F.lit(0))
+    keyed = (clean.checkpoint() if materialize else clean).withColumn(_PERIOD, F.lit(0))
     grid = spark.range(1).select(F.lit(0).alias(_PERIOD), _catalog_rows())
     answers = _answer_rows(keyed, registry, [_PERIOD], n_registered)
     return _report(grid, answers, [_PERIOD], n_registered).drop(_PERIOD)
 
 
-def daily_answer_report(clean: DataFrame, registry: DataFrame, days: DataFrame) -> DataFrame:
+def daily_answer_report(
+    clean: DataFrame, registry: DataFrame, days: DataFrame, materialize: bool = True
+) -> DataFrame:
     """Twelve rows per reading day in ``days`` (a start_date column); the registry is not filtered."""
     n_registered = registered_meters(registry)
+    clean = clean.checkpoint() if materialize else clean
     grid = days.select("start_date").distinct().select("start_date", _catalog_rows())
     answers = _answer_rows(clean, registry, ["start_date"], n_registered)
     return _report(grid, answers, ["start_date"], n_registered).select(

@@ -157,3 +157,19 @@ WHERE l.line_no <> 1
 """
 
 CLEAN_DAILY_FILES_SQL = clean_readings_sql(f"({DAILY_FILES_WIDE_SQL})")
+
+DAILY_FILES_QUARANTINE_SQL = f"""
+SELECT file_name, CAST(received_at AS TIMESTAMP) AS received_at, line_no, line, n_fields, header_fields, reason FROM (
+  SELECT l.file_name, l.received_at, l.line_no, l.line,
+         CAST(len(string_split(l.line, '|')) AS INTEGER) AS n_fields,
+         CAST(len(h.header) AS INTEGER) AS header_fields,
+         CASE WHEN NOT ({" AND ".join(f"list_position(h.header, '{n}') IS NOT NULL" for n in FILE_FIELD_NAMES.values())})
+              THEN 'header'
+              WHEN len(string_split(l.line, '|')) <> len(h.header) THEN 'field_count' END AS reason
+  FROM daily_files AS l
+  JOIN (SELECT file_name, received_at, list_transform(string_split(line, '|'), lambda x: trim(x)) AS header
+        FROM daily_files WHERE line_no = 1) AS h
+    ON l.file_name = h.file_name AND l.received_at = h.received_at
+  WHERE l.line_no <> 1
+) AS q WHERE reason IS NOT NULL
+"""

@@ -12,13 +12,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Inputs read in at most this many splits count as small (<= 64 x 128 MB by default).
+SMALL_INPUT_SPLITS = 64
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before row-multiplying work.
+
+    A file written as one row group is read by one task however many splits
+    it has, so the melt and everything up to the first shuffle would run on
+    one core. When the scan has fewer splits than the cluster has cores and
+    at most ``SMALL_INPUT_SPLITS``, a round-robin repartition fixes that at
+    a bounded cost; larger inputs already arrive in many splits and are left
+    as they are.
+    """
+    splits = df.rdd.getNumPartitions()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if splits < cores and splits <= SMALL_INPUT_SPLITS:
+        return df.repartition(cores)
+    return df
+
+
 def read_meter_days(spark: SparkSession, folder: str) -> DataFrame:
     """Wide daily readings: one row per delivered meter-channel-day."""
-    return read_table(spark, folder, "meter_days")
+    return spread_small_input(read_table(spark, folder, "meter_days"))
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,4 +49,4 @@ def read_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of the pipe-delimited daily files with their delivery time."""
-    return read_table(spark, folder, "daily_files")
+    return spread_small_input(read_table(spark, folder, "daily_files"))
