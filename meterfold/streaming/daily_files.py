@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterfold.plans.clean import passing_readings
-from meterfold.plans.incremental import path_exists, stored_days
+from meterfold.plans.incremental import append_by_day, path_exists, stored_days, unstored_rows
 from meterfold.schema import CLEAN_COLUMNS
 from meterfold.sources.daily_files import CLEAN_DAILY_FILES_SQL, parse_daily_files
 
@@ -45,18 +45,9 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, work: str, batch_id: int
     parsed = parse_daily_files(new_lines)
     parsed.quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
 
-    candidates = passing_readings(parsed.wide).withColumn("_stored", F.lit(False)).checkpoint()
+    candidates = passing_readings(parsed.wide).checkpoint()
     days = [r[0] for r in candidates.select("start_date").distinct().collect()]
-    stored = stored_days(spark, store, days)
-    if stored is not None:
-        candidates = candidates.unionByName(stored.select(*CLEAN_COLUMNS).withColumn("_stored", F.lit(True)))
-    fresh = (
-        candidates.groupBy(*CLEAN_COLUMNS)
-        .agg(F.bool_or("_stored").alias("_stored"))
-        .where(~F.col("_stored"))
-        .select(*CLEAN_COLUMNS)
-    )
-    fresh.write.mode("append").partitionBy("start_date").parquet(store)
+    append_by_day(unstored_rows(candidates, stored_days(spark, store, days)), store)
     new_lines.select("file_name", "received_at").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
         "append"
     ).parquet(ledger)
