@@ -19,6 +19,7 @@ from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
 from meterfold.plans import incremental, report
 from meterfold.plans.clean import clean_readings, sort_readings
+from meterfold.plans.clean import preview_rows as clean_preview
 from meterfold.plans.clean import clean_readings_as_coded as _as_coded
 from meterfold.functions.sql import usage_sql, with_clean
 from meterfold.schema import CLEAN_COLUMNS
@@ -127,7 +128,7 @@ def pivot_clean_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A few clean readings for inspection; a limit is the point of this job."""
-    return _clean(spark, tables_dir).limit(n)
+    return clean_preview(_clean(spark, tables_dir), n)
 
 
 def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,6 +223,11 @@ def usage_by_service_type_rollup(spark: SparkSession, tables_dir: str) -> DataFr
     return reg.usage_by_service_type_rollup(_clean(spark, tables_dir), read_registry(spark, tables_dir))
 
 
+def usage_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage per tariff code and day, to compare tariffs within a service class."""
+    return reg.usage_by_rate_code(_clean(spark, tables_dir), read_registry(spark, tables_dir))
+
+
 def top_meters_by_service_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.top_meters_by_service_type(_clean(spark, tables_dir), read_registry(spark, tables_dir))
 

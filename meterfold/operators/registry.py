@@ -96,6 +96,27 @@ def usage_by_service_type_rollup(clean: DataFrame, registry: DataFrame) -> DataF
     )
 
 
+def rate_code_by_key(registry: DataFrame) -> DataFrame:
+    """One tariff per registry key: its service class and smallest non-null rate_code."""
+    return registry.groupBy(*REGISTRY_KEY).agg(
+        F.min("service_type").alias("service_type"), F.min("rate_code").alias("rate_code")
+    )
+
+
+def usage_by_rate_code(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Usage, readings and reporting meters per tariff and day; unregistered keys have null tariff.
+
+    Readings are totalled per (account, meter, day) before the join, so the
+    join moves one row per key and day, and each reading counts once.
+    """
+    per_key = key_usage_exact(clean, ("start_date",)).join(rate_code_by_key(registry), list(REGISTRY_KEY), "left")
+    return per_key.groupBy("service_type", "rate_code", "start_date").agg(
+        as_double(F.sum("usage")).alias("usage"),
+        F.sum("n_readings").cast("long").alias("n_readings"),
+        F.count_distinct("meter_number").alias("n_meters"),
+    )
+
+
 def top_meters_by_service_type(clean: DataFrame, registry: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest-usage meters within each service class."""
     per_key = with_service_class(key_usage_exact(clean), registry)
@@ -229,3 +250,13 @@ DISTINCT_METERS_SQL = with_clean(
         UNION ALL SELECT meter_number, true, false, true FROM clean
     ) AS u GROUP BY meter_number"""
 )
+
+USAGE_BY_RATE_CODE_SQL = with_clean(
+    f"""SELECT k.service_type, k.rate_code, c.start_date, {as_double_sql(usage_sql("c.interval_value"))} AS usage,
+           count(*) AS n_readings, count(DISTINCT c.meter_number) AS n_meters
+    FROM clean AS c
+    LEFT JOIN (SELECT account_number, meter_number, min(service_type) AS service_type, min(rate_code) AS rate_code
+               FROM meter_registry GROUP BY account_number, meter_number) AS k
+      ON c.account_number = k.account_number AND c.meter_number = k.meter_number
+    GROUP BY k.service_type, k.rate_code, c.start_date"""
+)

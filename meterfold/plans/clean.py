@@ -68,6 +68,11 @@ def sort_readings(long: DataFrame) -> DataFrame:
     return long.orderBy(*[F.col(c).asc_nulls_first() for c in SORT_KEY])
 
 
+def preview_rows(df: DataFrame, n: int = 5, repeatable: bool = False) -> DataFrame:
+    """Any ``n`` rows for inspection; in export order when they must be the same every run."""
+    return (sort_readings(df) if repeatable else df).limit(n)
+
+
 def clean_readings_as_coded(wide: DataFrame, label: str = "QC#3") -> DataFrame:
     """The original notebook's cleaning: accepted types, one labelled slot, distinct rows.
 
