@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterfold.schema import FILE_DATE_FORMATS, USAGE_DECIMAL
+from meterfold.schema import USAGE_DECIMAL
 
 # Characters removed around quality codes.
 WHITESPACE = " \t\n\r\f\u000b"
@@ -69,11 +69,6 @@ def as_double(c: Column) -> Column:
     return c.cast("double")
 
 
-def parse_file_date(text: Column) -> Column:
-    """Parse a Start Date field in any of the known formats, else null."""
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in FILE_DATE_FORMATS])
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

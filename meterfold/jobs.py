@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold.operators import approx, profiles, quality, registry as reg, timeseries, usage
-from meterfold.operators.filters import lookup_account, lookup_meter
+from meterfold.operators.filters import lookup_account
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
 from meterfold.plans import incremental, report

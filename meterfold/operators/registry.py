@@ -165,11 +165,6 @@ def distinct_meters(wide: DataFrame, registry: DataFrame, clean: DataFrame) -> D
     )
 
 
-def registered_meter_count(registry: DataFrame) -> DataFrame:
-    """One row: the number of distinct non-null registry meter numbers."""
-    return registry.agg(F.count_distinct("meter_number").alias("n_registered"))
-
-
 _CLEAN_COLUMNS_SQL = ", ".join(f"c.{c}" for c in CLEAN_COLUMNS)
 
 # One service class per registry key: the smallest non-null service_type.
