@@ -228,6 +228,11 @@ def usage_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.usage_by_rate_code(_clean(spark, tables_dir), read_registry(spark, tables_dir))
 
 
+def weekday_weekend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly load profile per service class on weekdays and on weekends."""
+    return reg.weekday_weekend_profile(_clean(spark, tables_dir), read_registry(spark, tables_dir))
+
+
 def top_meters_by_service_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.top_meters_by_service_type(_clean(spark, tables_dir), read_registry(spark, tables_dir))
 

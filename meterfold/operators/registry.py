@@ -96,6 +96,30 @@ def usage_by_service_type_rollup(clean: DataFrame, registry: DataFrame) -> DataF
     )
 
 
+def weekday_weekend_profile(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Hourly load profile per service class, split into weekdays and weekends.
+
+    usage is the total of that class, kind of day and hour; n_days counts the
+    reading days of that kind on which the class has readings in that hour,
+    and avg_daily_usage is their ratio.
+    """
+    per_key = with_service_class(key_usage_exact(clean, ("start_date", "interval_hour")), registry)
+    kind = F.when(F.dayofweek("start_date").isin(1, 7), "weekend").otherwise("weekday")
+    return (
+        per_key.withColumn("day_kind", kind)
+        .groupBy("service_type", "day_kind", "interval_hour")
+        .agg(F.sum("usage").alias("usage"), F.count_distinct("start_date").alias("n_days"))
+        .select(
+            "service_type",
+            "day_kind",
+            "interval_hour",
+            as_double(F.col("usage")).alias("usage"),
+            "n_days",
+            (as_double(F.col("usage")) / F.col("n_days")).alias("avg_daily_usage"),
+        )
+    )
+
+
 def rate_code_by_key(registry: DataFrame) -> DataFrame:
     """One tariff per registry key: its service class and smallest non-null rate_code."""
     return registry.groupBy(*REGISTRY_KEY).agg(
@@ -255,3 +279,12 @@ USAGE_BY_RATE_CODE_SQL = with_clean(
       ON c.account_number = k.account_number AND c.meter_number = k.meter_number
     GROUP BY k.service_type, k.rate_code, c.start_date"""
 )
+
+WEEKDAY_WEEKEND_PROFILE_SQL = with_clean(
+    f"""SELECT service_type, day_kind, interval_hour, {as_double_sql(usage_sql())} AS usage,
+           count(DISTINCT start_date) AS n_days,
+           {as_double_sql(usage_sql())} / count(DISTINCT start_date) AS avg_daily_usage
+    FROM (SELECT *, CASE WHEN isodow(start_date) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_kind
+          FROM ({_CLASSED_SQL}) AS x) AS y
+    GROUP BY service_type, day_kind, interval_hour"""
+)
