@@ -63,7 +63,7 @@ def daily_files_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_readings_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original notebook's cleaning, which keeps the slot labelled QC#3."""
+    """Slot-label cleaning: keeps the slot labelled QC#3 of every accepted row."""
     return _as_coded(read_meter_days(spark, tables_dir))
 
 

@@ -74,10 +74,11 @@ def preview_rows(df: DataFrame, n: int = 5, repeatable: bool = False) -> DataFra
 
 
 def clean_readings_as_coded(wide: DataFrame, label: str = "QC#3") -> DataFrame:
-    """The original notebook's cleaning: accepted types, one labelled slot, distinct rows.
+    """Slot-label cleaning: accepted types, one labelled slot, distinct rows.
 
-    Its quality filter compares the slot label rather than the code, so it
-    keeps hour 3 of every accepted row whatever its code or reading.
+    This rule filters on the slot label rather than the quality code, so it
+    keeps hour 3 of every accepted row whatever its code or reading; it is
+    kept so that results produced under that rule can be reproduced.
     """
     return (
         wide.transform(filter_data_types)
