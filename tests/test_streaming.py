@@ -53,3 +53,27 @@ def test_hourly_usage_and_completeness_streams(spark):
     readings.start_series_completeness(readings.wide_stream(spark, source, 1), done, ck2).awaitTermination()
     rows = spark.read.parquet(done).collect()
     assert len(rows) == 1 and rows[0].completed_at == t0 + dt.timedelta(hours=30)
+
+
+def test_daily_files_ingest_takes_each_file_name_once(spark):
+    from test_daily_files import AT, BLOCKED, IDS, QCS, VALUES, line
+
+    from meterfold.streaming import daily_files
+
+    work = tempfile.mkdtemp(prefix="ingest-test-")
+    landing, out, ck = (os.path.join(work, p) for p in ("landing", "out", "ck"))
+    schema = daily_files.LINES_SCHEMA
+    first = [("g.dat", 1, "|".join(BLOCKED), AT), ("g.dat", 2, line(BLOCKED, IDS, QCS, VALUES), AT),
+             ("g.dat", 3, "D|short", AT)]
+    changed = line(BLOCKED, IDS, ["3"] * 24, ["4.0"] * 24)
+    again = [("g.dat", 1, "|".join(BLOCKED), AT + dt.timedelta(days=1)),
+             ("g.dat", 2, changed, AT + dt.timedelta(days=1))]  # same name again: skipped
+    _land(spark.createDataFrame(first, schema), landing, "0001")
+    source = os.path.join(landing, "*")
+    daily_files.start_daily_files_ingest(daily_files.file_lines_stream(spark, source, 1), out, ck).awaitTermination()
+    _land(spark.createDataFrame(again, schema), landing, "0002")
+    daily_files.start_daily_files_ingest(daily_files.file_lines_stream(spark, source, 1), out, ck).awaitTermination()
+    got = daily_files.read_ingested(spark, out)
+    assert got.count() == 20 and {r.interval_value for r in got.collect()} == {1.5}
+    quarantined = daily_files.read_quarantine(spark, out).collect()
+    assert [(r.line_no, r.reason) for r in quarantined] == [(3, "field_count")]
