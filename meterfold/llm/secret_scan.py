@@ -40,18 +40,19 @@ def labelled_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) ->
     paths; rulers of one repeated character are ordinary too. Each has its digest in Base64 or hexadecimal digits as a random
     counterpart.
     """
-    some = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(max_documents)
+    some = docs.select("text", F.xxhash64("text").alias("seed")).where("text is not null").orderBy("seed").limit(max_documents)
+    some = some.repartition("seed")  # the limit leaves one partition
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{2,20}(?![A-Za-z0-9])"), F.lit(0)))
     symbol = f"substr('{ALPHABET}', 1 + pmod(xxhash64(x), {len(ALPHABET)}), 1)"
     near = "slice(w, greatest(i - 1, 1), 4)"  # the words before x, and x
-    named = some.select("text", words.alias("w")).selectExpr(
-        "text",
+    named = some.select("seed", words.alias("w")).selectExpr(
+        "seed",
         f"posexplode(transform(w, (x, i) -> case i % 7 when 0 then x when 1 then lower(array_join({near}, '_'))"
         f" when 2 then array_join({near}, '-') when 3 then concat(lower(get(w, i - 1)), initcap(x))"
         f" when 4 then array_join({near}, '/') when 5 then upper(array_join({near}, '_'))"
         f" else repeat({symbol}, 20) end)) as (place, sample)",
     )
-    digest = F.sha2(F.concat_ws(" ", "place", "text"), 256)
+    digest = F.sha2(F.concat_ws(" ", "place", "seed"), 256)
     draw = F.col("place") % 4
     drawn = F.when(draw == 0, digest).when(draw == 1, F.upper(digest)).otherwise(F.base64(F.unhex(digest)))
     drawn = F.explode(F.array(*[F.struct(s.alias("sample"), F.lit(r).alias("is_random")) for s, r in ((F.col("sample"), False), (drawn, True))]))
