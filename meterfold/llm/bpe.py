@@ -89,8 +89,8 @@ class ForcedBoundaryBpe:
         parts = self.fragments(text)
         if len(self._cache) > _CACHED_FRAGMENTS:
             self._cache.clear()
-        if new := list({*parts} - self._cache.keys()):
-            coded = self._tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)
+        if new := [p for p in dict.fromkeys(parts) if p not in self._cache]:
+            coded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
             self._cache.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(new, coded))
         return b"".join(map(self._cache.__getitem__, parts))
 
