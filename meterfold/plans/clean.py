@@ -1,10 +1,10 @@
 """The cleaning job: wide daily rows to the clean long table.
 
-Plan shape: Parquet scan with the data-type predicate pushed down, the melt
-(Generate), the quality and value filters, and one hash-aggregate that
-removes rows equal in every column. That aggregate is the job's only
-shuffle; its partial half removes repeats map-side, and because all 13
-columns are the key, no single meter or account becomes one hot partition.
+Plan shape: Parquet scan with the data-type predicate pushed down, one shuffle
+of the wide rows by series and day, the melt (Generate), the quality and value
+filters, and a hash-aggregate that removes rows equal in every column. Equal
+rows share series and day, so neither the aggregate nor later groupings by
+series and day need another shuffle, and an account's rows spread over its meters and days.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from meterfold.operators.filters import (
 )
 from meterfold.functions.sql import ACCEPTED_SQL
 from meterfold.operators.melt import MELT_LABELED_SQL, melt_hourly, melt_hourly_sql, melt_labeled
-from meterfold.schema import ACCEPTED_DATA_TYPES, CLEAN_COLUMNS, GOOD_QC_CODES, SORT_KEY
+from meterfold.schema import ACCEPTED_DATA_TYPES, CLEAN_COLUMNS, GOOD_QC_CODES, SERIES_DAY_KEY, SORT_KEY
 
 
 def dedup_readings(long: DataFrame) -> DataFrame:
@@ -38,10 +38,12 @@ def passing_readings(
 ) -> DataFrame:
     """Melted readings of an accepted type with a good code and a value, repeats kept.
 
-    The type filter runs before the melt, so it reaches the Parquet scan.
+    The type filter runs before the melt, so it reaches the Parquet scan; rows
+    are partitioned by series and day while there is one for 24 hours.
     """
     return (
         wide.transform(filter_data_types, types)
+        .repartition(*SERIES_DAY_KEY)
         .transform(melt_hourly, extra_cols=extra_cols)
         .transform(filter_good_qc, good)
         .transform(filter_value_present)

@@ -93,14 +93,14 @@ def parse_daily_files(files: DataFrame) -> ParsedFiles:
     Empty fields are null; numbers that are not finite are null; Start Date
     is read in either known format. Short lines get nulls for the missing
     trailing fields and extra trailing fields are ignored, but both are also
-    recorded in the quarantine, as are all lines of a delivery whose header
-    lacks a wanted name.
+    recorded in the quarantine, as are all lines of a delivery that has no
+    header or one that lacks a wanted name.
     """
     positions = header_positions(files)
     lines = files.where(F.col("line_no") != 1).select(
         *DELIVERY, "line_no", "line", split_fields(F.col("line")).alias("fields")
     )
-    bound = lines.join(positions, DELIVERY, "inner")
+    bound = lines.join(positions, DELIVERY, "left").withColumn("valid_header", F.coalesce("valid_header", F.lit(False)))
     types = {f.name: f.dataType.simpleString() for f in WIDE_SCHEMA.fields}
     wide = bound.where("valid_header").selectExpr(
         *[f"{_typed_sql(c, types[c])} AS `{c}`" for c in FILE_FIELD_NAMES],
@@ -163,11 +163,11 @@ SELECT file_name, CAST(received_at AS TIMESTAMP) AS received_at, line_no, line,
   SELECT l.file_name, l.received_at, l.line_no, l.line,
          CAST(len(string_split(l.line, '|')) AS INTEGER) AS n_fields,
          CAST(len(h.header) AS INTEGER) AS header_fields,
-         CASE WHEN NOT ({" AND ".join(f"list_position(h.header, '{n}') IS NOT NULL" for n in FILE_FIELD_NAMES.values())})
+         CASE WHEN h.header IS NULL OR NOT ({" AND ".join(f"list_position(h.header, '{n}') IS NOT NULL" for n in FILE_FIELD_NAMES.values())})
               THEN 'header'
               WHEN len(string_split(l.line, '|')) <> len(h.header) THEN 'field_count' END AS reason
   FROM daily_files AS l
-  JOIN (SELECT file_name, received_at, list_transform(string_split(line, '|'), lambda x: trim(x)) AS header
+  LEFT JOIN (SELECT file_name, received_at, list_transform(string_split(line, '|'), lambda x: trim(x)) AS header
         FROM daily_files WHERE line_no = 1) AS h
     ON l.file_name = h.file_name AND l.received_at = h.received_at
   WHERE l.line_no <> 1
