@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PYTHON_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Settings that suit these jobs; applied by ``build_session`` only.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.checkpoint.compress": "true",
+    PYTHON_BATCH_LIMIT: "8m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,6 +41,15 @@ def build_session(master: str | None = None, app_name: str = "meterfold", **conf
     return builder.getOrCreate()
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Bound the bytes handed to Python at once, unless the session has its own bound.
+
+    Batches are otherwise counted in rows, so long texts would need more memory.
+    """
+    if spark.conf.get(PYTHON_BATCH_LIMIT, None) is None:
+        spark.conf.set(PYTHON_BATCH_LIMIT, RECOMMENDED_CONF[PYTHON_BATCH_LIMIT])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up if the session has none.
 
