@@ -2,8 +2,9 @@
 
 Every job reads ``meter_days``, ``meter_registry`` or ``daily_files`` from
 ``tables_dir`` and returns its result as a DataFrame. Jobs that publish
-files write them to a new folder under the session's shared checkpoint
-folder and return what they wrote, read back.
+files write them to ``folder``, by default a new one under the session's shared
+checkpoint folder, and return what they wrote, read back. The incremental jobs go
+on from what an earlier call left in the same ``folder``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterfold.operators import approx, profiles, quality, registry as reg, timeseries, usage
+from meterfold.operators import approx, changes, profiles, quality, registry as reg, timeseries, usage
 from meterfold.operators.filters import lookup_account
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
@@ -32,6 +33,10 @@ from meterfold.sources.tables import read_daily_files, read_meter_days, read_reg
 DEFAULT_ACCOUNT = "7300000001"
 
 
+def _output(spark: SparkSession, job: str, folder: str | None) -> str:
+    return folder or run_folder(spark, job)
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_readings(read_meter_days(spark, tables_dir))
 
@@ -39,17 +44,17 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning and export
 
 
-def clean_meter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_meter_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Clean the wide readings; write them sorted as one Parquet and one CSV file."""
-    out = run_folder(spark, "clean_meter_readings")
+    out = _output(spark, "clean_meter_readings", folder)
     parquet_path, csv_path = os.path.join(out, "parquet"), os.path.join(out, "csv")
     sinks.export_clean(_clean(spark, tables_dir), parquet_path, csv_path)
     return spark.read.parquet(parquet_path)
 
 
-def clean_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_daily_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Parse the raw daily files by header name, clean them, write Parquet, CSV and a quarantine."""
-    out = run_folder(spark, "clean_daily_files")
+    out = _output(spark, "clean_daily_files", folder)
     parsed = parse_daily_files(read_daily_files(spark, tables_dir))
     parsed.quarantine.write.parquet(os.path.join(out, "quarantine"))
     parquet_path = os.path.join(out, "parquet")
@@ -67,42 +72,42 @@ def clean_readings_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _as_coded(read_meter_days(spark, tables_dir))
 
 
-def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_csv_round_trip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Export clean readings as one CSV file and read it back typed."""
-    path = os.path.join(run_folder(spark, "clean_csv_round_trip"), "csv")
+    path = os.path.join(_output(spark, "clean_csv_round_trip", folder), "csv")
     sinks.write_clean_csv(_clean(spark, tables_dir), path)
     return sinks.read_clean_csv(spark, path)
 
 
-def write_clean_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_clean_by_date(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write clean readings as Parquet partitioned by start_date and read the table back."""
-    path = os.path.join(run_folder(spark, "write_clean_by_date"), "clean")
+    path = os.path.join(_output(spark, "write_clean_by_date", folder), "clean")
     sinks.write_clean_by_date(_clean(spark, tables_dir), path)
     return sinks.read_clean_by_date(spark, path)
 
 
-def publish_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_registry(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the registry as a CSV folder beside the clean output and read it back."""
-    path = os.path.join(run_folder(spark, "publish_registry"), "registry")
+    path = os.path.join(_output(spark, "publish_registry", folder), "registry")
     sinks.publish_registry(read_registry(spark, tables_dir), path)
     return sinks.read_registry_csv(spark, path)
 
 
-def incremental_clean_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_clean_merge(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Merge each arrival day into a stored clean table; return it with first arrival dates."""
-    work = run_folder(spark, "incremental_clean_merge")
+    work = _output(spark, "incremental_clean_merge", folder)
     return incremental.incremental_clean_merge(spark, read_meter_days(spark, tables_dir), work)
 
 
-def upsert_latest_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_latest_resends(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert each arrival day into a clean table that keeps only the latest delivery per key."""
-    work = run_folder(spark, "upsert_latest_resends")
+    work = _output(spark, "upsert_latest_resends", folder)
     return incremental.upsert_latest_resends(spark, read_meter_days(spark, tables_dir), work)
 
 
-def quarantine_rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_rejected_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write every rejected melted reading with its reason to a quarantine table."""
-    path = os.path.join(run_folder(spark, "quarantine_rejected_readings"), "quarantine")
+    path = os.path.join(_output(spark, "quarantine_rejected_readings", folder), "quarantine")
     quality.quarantine_rejected_readings(read_meter_days(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -265,10 +270,10 @@ def silent_meters_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports
 
 
-def usage_answer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_answer_report(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The twelve-answer report, also written as one CSV file ordered by number."""
     result = report.usage_answer_report(_clean(spark, tables_dir), read_registry(spark, tables_dir))
-    path = os.path.join(run_folder(spark, "usage_answer_report"), "report")
+    path = os.path.join(_output(spark, "usage_answer_report", folder), "report")
     sinks.write_report_csv(result, path)
     return spark.read.schema("number bigint, question string, answer string, points bigint").option(
         "header", True
@@ -339,6 +344,14 @@ def meter_serial_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.meter_serial_changes(read_meter_days(spark, tables_dir))
 
 
+def resend_value_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.resend_value_changes(read_meter_days(spark, tables_dir))
+
+
+def meter_exchange_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.meter_exchange_usage(_clean(spark, tables_dir))
+
+
 def negative_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.negative_readings(_clean(spark, tables_dir))
 
