@@ -1,12 +1,13 @@
 """Streaming ingest of the raw daily files, each file name once.
 
 Lines of new deliveries (file_name, line_no, line, received_at) land as
-Parquet files in arrival order. Every micro-batch keeps the deliveries
-whose file name is not yet in the ingested-files ledger (the earliest one
-if a name arrives twice in the batch), parses them by header name, records
-malformed lines in a quarantine, and adds to the clean table only rows it
-does not already hold. A replayed batch therefore adds nothing twice, and
-the ledger is written last, so a batch interrupted before it is redone.
+Parquet files in arrival order. A ledger holds the delivery time and header of
+every file name taken so far. Each micro-batch keeps the lines of a name's first
+delivery, which may be spread over batches if its header comes first, and skips
+later deliveries of that name. It parses the lines by header name, records
+malformed ones in a quarantine, and adds to the clean table only rows it does
+not already hold. A replayed batch therefore adds nothing twice, and the ledger
+is written last, so a batch interrupted before it is redone.
 """
 
 from __future__ import annotations
@@ -30,27 +31,34 @@ def file_lines_stream(spark: SparkSession, landing: str, files_per_batch: int =
     return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _new_deliveries(spark: SparkSession, lines: DataFrame, ledger: str) -> DataFrame:
-    """Lines of deliveries whose file name was never ingested; first delivery of each name."""
+def _wanted_lines(spark: SparkSession, lines: DataFrame, ledger: str) -> DataFrame:
+    """Lines of the first delivery of each file name.
+
+    If a delivery began in an earlier batch, its header line comes from the ledger.
+    """
     first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    if path_exists(spark, ledger):
-        first = first.join(spark.read.parquet(ledger).select("file_name"), ["file_name"], "left_anti")
-    return lines.join(first, ["file_name", "received_at"], "left_semi")
+    if not path_exists(spark, ledger):
+        return lines.join(first, ["file_name", "received_at"], "left_semi")
+    known = spark.read.parquet(ledger).groupBy("file_name").agg(F.min("received_at").alias("received_at"), F.max("header").alias("line"))
+    begun = known.select("file_name", "received_at")
+    unseen = first.join(known, ["file_name"], "left_anti")
+    wanted = lines.join(unseen.unionByName(begun), ["file_name", "received_at"], "left_semi")
+    headers = known.where("line is not null").join(wanted, ["file_name"], "left_semi")
+    return wanted.unionByName(headers.withColumn("line_no", F.lit(1).cast("bigint"))).distinct()
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, work: str, batch_id: int) -> None:
     """Parse, quarantine and merge one batch of delivered lines."""
     store, quarantine, ledger = (os.path.join(work, p) for p in ("clean", "quarantine", "ingested_files"))
-    new_lines = _new_deliveries(spark, lines, ledger).checkpoint()
+    new_lines = _wanted_lines(spark, lines, ledger).checkpoint()
     parsed = parse_daily_files(new_lines)
     parsed.quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
 
     candidates = passing_readings(parsed.wide).checkpoint()
     days = [r[0] for r in candidates.select("start_date").distinct().collect()]
     append_by_day(unstored_rows(candidates, stored_days(spark, store, days)), store)
-    new_lines.select("file_name", "received_at").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
-        "append"
-    ).parquet(ledger)
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header")
+    new_lines.groupBy("file_name", "received_at").agg(header).write.mode("append").parquet(ledger)
 
 
 def start_daily_files_ingest(lines: DataFrame, work: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
