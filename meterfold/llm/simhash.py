@@ -83,7 +83,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def fingerprint_groups(rows: DataFrame, max_bits: int) -> DataFrame:
-    """``fp, component_id``: the smallest ``doc_id`` among linked fingerprints.
+    """``fp, root, component_id``: a name for each group of linked fingerprints, and its smallest ``doc_id``.
 
     ``rows`` has ``doc_id, fp``. Copies are folded into one fingerprint first,
     so a group of equal texts costs one row however large it is.
@@ -92,7 +92,7 @@ def fingerprint_groups(rows: DataFrame, max_bits: int) -> DataFrame:
     roots = stored(connected_components(fingerprint_links(heads.select("fp"), max_bits)), "simhash-roots")
     joined = heads.join(roots, heads["fp"] == roots["node"], "left").select("fp", "head", F.coalesce("root", "fp").alias("root"))
     lowest = joined.groupBy("root").agg(F.min("head").alias("component_id"))
-    return joined.join(lowest, "root").select("fp", "component_id")
+    return joined.join(lowest, "root").select("fp", "root", "component_id")
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -113,19 +113,15 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies: of each group the smallest ``doc_id`` stays.
 
-    All columns are kept. Of rows that repeat an id and a fingerprint one stays.
+    All columns are kept. If several rows of a group have that id, one of them stays.
     """
-    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")), "simhash")
-    groups = fingerprint_groups(rows, max_bits)
-    kept = (
-        rows.join(groups, "fp")
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id")
-        .agg(F.min("fp").alias("kept_fp"))
-    )
-    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), fingerprint(F.col("text"), shingle_words).alias("fp"))
-    same = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("fp") == F.col("kept_fp"))
-    return whole.join(kept, same, "left_semi").dropDuplicates(["id", "fp"]).select("doc.*")
+    # Two hashes find a row again without another fingerprint of its text.
+    names = [F.xxhash64("doc_id", "text").alias("name"), F.hash("text", "doc_id").alias("check")]
+    rows = stored(docs.select("doc_id", *names, fingerprint(F.col("text"), shingle_words).alias("fp")), "simhash")
+    first = rows.join(fingerprint_groups(rows, max_bits), "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = first.groupBy("root").agg(F.min(F.struct("name", "check")).alias("row")).select("row.*")
+    whole = docs.select(F.struct("*").alias("doc"), *names)
+    return whole.join(kept, ["name", "check"], "left_semi").dropDuplicates(["name", "check"]).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

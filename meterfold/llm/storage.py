@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterfold.session import run_folder
+from meterfold.session import limit_python_batches, run_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,5 +19,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` among the Parquet tables in ``tables_dir``."""
+    """The table ``name`` among the Parquet tables in ``tables_dir``, to be handed to Python in batches of bounded size."""
+    limit_python_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -86,6 +86,12 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(kept.select("doc_id").toPandas()["doc_id"].fillna(-1)) == sorted(-1 if g is None else g for g in groups)
 
 
+def test_groups_without_ids_stay_apart(spark):
+    texts = ["the cat sat on the mat today", "quite another text about rivers and boats", "quite another text about rivers and boats"]
+    rows = spark.createDataFrame([(None, t) for t in texts] + [(7, "a third one that shares its id"), (7, "with this unrelated line")], "doc_id bigint, text string")
+    assert sorted(r.text for r in simhash.keep_one_per_group(rows).collect()) == sorted({r.text for r in rows.collect()})
+
+
 def _secrets(text: str) -> list[str]:
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
     found = [(m.start(), 0, f"assign:{m.start()}:{m.end()}") for m in assign.finditer(text) if len(m[2]) >= 6]
