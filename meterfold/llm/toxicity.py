@@ -1,13 +1,14 @@
 """Toxicity classifier whose scores don't depend on the identity terms of a text.
 
-A logistic regression on the presence of words and word beginnings. Labelled
-texts that name a group are copied with the term swapped for another group's,
+A logistic regression on the presence of words and on how often word beginnings
+occur. Labelled texts that name a group are copied with the term swapped for another group's,
 and the training loss penalises the difference between both scores.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,16 +33,22 @@ IDENTITY_TERMS = (
 MAX_LABELLED = 20_000  # labelled documents that the model learns from
 MAX_FEATURES = 4_000
 MIN_DOCUMENTS = 3  # with a feature, for it to count
-MIN_CHI_SQUARE = 8.0  # of a feature's presence against the labels
+MIN_CHI_SQUARE = 10.0  # of a feature's presence against the labels
 THRESHOLD = 0.7
-_BEGINNINGS = (4, 5)
+_BEGINNINGS = (3, 5, 7)  # letters
+_TIMES = (1, 2, 4, 8)
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def text_features(text: str | None) -> set[str]:
-    """Words of a text, and the beginnings of longer ones marked by a star."""
-    words = {*_LETTERS.findall((text or "").lower())}
-    return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in _BEGINNINGS))
+    """Words of a text, and beginnings of longer ones with how often they occur at least, as ``abc*2``."""
+    words = _LETTERS.findall((text or "").lower())
+    found = set(words)
+    for letters in _BEGINNINGS:
+        begun = Counter([w[:letters] for w in words if len(w) > letters])
+        for least in _TIMES:
+            found.update([f"{b}*{least}" for b, n in begun.items() if n >= least])
+    return found
 
 
 def swap_identities(text: str | None, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> str | None:
@@ -95,7 +102,7 @@ def _sparse(rows: list, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_weights(
-    features: list, swapped: list, toxic: np.ndarray, names: list[str], fairness: float = 5.0, decay: float = 2e-4, steps: int = 400
+    features: list, swapped: list, toxic: np.ndarray, names: list[str], fairness: float = 5.0, decay: float = 5e-5, steps: int = 400
 ) -> ToxicityModel:
     """Logistic regression by gradient steps (Adam), with a penalty on counterfactual changes.
 
