@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterfold.functions.columns import finite_double_sql, trimmed, trimmed_sql
@@ -26,6 +26,29 @@ DELIVERY = ["file_name", "received_at"]
 INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the pipe-delimited files at ``path``: ``file_name, line_no, line, received_at``.
+
+    A file's modification time stands for its delivery. Large files are read in
+    several blocks, each numbered from where the blocks before it end, so no
+    task needs a whole file.
+    """
+    block = ["file", "block"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    blocks = lines.groupBy(*block).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begun = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    line_no = F.col("place") - F.col("first") + F.col("before") + 1
+    return lines.join(begun, block).select("file_name", line_no.alias("line_no"), "line", "received_at")
+
+
 def split_fields(line: Column) -> Column:
     """Split a line on '|', keeping empty and trailing fields."""
     return F.split(line, r"\|", -1)

@@ -9,7 +9,7 @@ import datetime as dt
 
 from meterfold.plans.clean import clean_readings
 from meterfold.schema import HOURS
-from meterfold.sources.daily_files import parse_daily_files, scan_raw_text
+from meterfold.sources.daily_files import parse_daily_files, read_export_files, scan_raw_text
 
 DESCRIPTIVE = ["DT", "Meter Number", "Customer Account Number", "Serial Number", "Port", "Channel",
                "Conversion Factor", "Data Type", "Start Date", "Start Time"]
@@ -80,3 +80,22 @@ def test_scan_raw_text_keeps_empty_fields(spark):
     rows = [("f.dat", 1, "A|B|C", AT), ("f.dat", 2, "x||", AT)]
     got = scan_raw_text(files_df(spark, rows)).first()
     assert got.fields == ["x", "", ""] and got.n_fields == 3 and got.header_fields == 3
+
+
+def test_files_are_read_from_a_path(spark, tmp_path):
+    rows = {
+        "a.dat": ["|".join(BLOCKED)] + [line(BLOCKED, [*IDS[:1], f"{i:04d}", *IDS[2:]], QCS, VALUES) for i in range(30)],
+        "b.dat": ["|".join(INTERLEAVED), line(INTERLEAVED, IDS, QCS, VALUES)],
+    }
+    for name, lines in rows.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")  # several blocks a file
+    try:
+        files = read_export_files(spark, str(tmp_path))
+        found = sorted((r.file_name, r.line_no, r.line) for r in files.collect())
+        meters = [r.meter_number for r in parse_daily_files(files).wide.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [(name, i, text) for name, lines in sorted(rows.items()) for i, text in enumerate(lines, 1)]
+    assert sorted(meters) == sorted([f"{i:04d}" for i in range(30)] + ["0007"])
