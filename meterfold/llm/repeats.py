@@ -5,7 +5,8 @@ the one with the smallest hash, so texts are cut into overlapping segments named
 that piece and only equal names need comparing. Segments that all agree are
 repeats as they are. The others go into a run-length index, a Burrows-Wheeler
 transform of which only the ends of its runs are kept, from which the longest
-match at every position follows.
+match at every position follows. Names with too many segments for one index, as
+of a passage that many texts hold, have their strings counted by hash instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from meterfold.llm.storage import read_table, stored
 
 LENGTH = 200
 PIECE = 32  # bytes of a sampled piece, a power of two
-INDEXED_BYTES = 1 << 18  # segments that are indexed together, unless one name has more
+INDEXED_BYTES = 1 << 18  # segments that are indexed together; a name with more isn't indexed
+HASHED_BYTES = 1 << 20  # segments whose strings are handed over together
 _SEPARATOR = b"\xff"  # never part of UTF-8
 _FIRST = 7  # bytes that fit one number to sort by
 
@@ -139,8 +141,53 @@ def _find_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(w["name"], w["content"], t[w["start"] : w["end"]]) for t, ws in zip(batch["text"], batch["wanted"]) for w in ws]
-        yield pd.DataFrame(rows, columns=["name", "content", "segment"])
+        rows = [
+            (w["name"], w["content"], w["common"], key, w["start"], text[w["start"] : w["end"]])
+            for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]) for w in wanted
+        ]
+        yield pd.DataFrame(rows, columns=["name", "content", "common", "key", "start", "segment"])
+
+
+def string_hashes(text: bytes, length: int, seed: int) -> np.ndarray:
+    """A 64-bit hash of every ``length``-byte string, mixed anew whenever the width doubles."""
+
+    def join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        mixed = (left ^ (left >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + right
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        return mixed ^ (mixed >> np.uint64(32))
+
+    return _windows((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(seed), length, join).view(np.int64)
+
+
+def _hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Two hashes of every string of the segments, with the string's place."""
+    for batch in batches:
+        sizes = batch["segment"].map(len)
+        for _, rows in batch.groupby(sizes.cumsum() // HASHED_BYTES):
+            first, second = (np.concatenate([string_hashes(s, LENGTH, seed) for s in rows["segment"]]) for seed in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
+            times = sizes[rows.index] - LENGTH + 1
+            starts = np.repeat(rows["start"].to_numpy(), times)
+            yield pd.DataFrame({
+                "first": first, "second": second, "key": np.repeat(rows["key"].to_numpy(), times), "start": starts,
+                "at": starts + np.concatenate([np.arange(n) for n in times]),
+            })
+
+
+def _counted_ranges(segments: DataFrame) -> DataFrame:
+    """``key, from, to``: the ranges of segments whose strings occur twice in all of them.
+
+    Only strings that occur once are led back to their segment, so no row is
+    ever gathered with the others of a common string; the gaps between them repeat.
+    """
+    strings = segments.mapInPandas(_hash_strings, "first bigint, second bigint, key bigint, start int, at int")
+    once = strings.groupBy("first", "second").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("key", "start", "at")])
+    once = once.where("n = 1").groupBy("key", "start").agg(F.array_sort(F.collect_list("at")).alias("once"))
+    after = (F.col("start") + F.length("segment") - LENGTH + 1).alias("after")
+    edges = F.concat(F.array(F.col("start") - 1), F.coalesce("once", F.array().cast("array<int>")), F.array("after"))
+    found = segments.select("key", "start", after).join(once, ["key", "start"], "left").select("key", edges.alias("edges"))
+    gap = lambda edge, i: F.struct((edge + 1).alias("from"), (F.get("edges", i + 1) + LENGTH - 1).alias("to"))
+    gaps = F.filter(F.transform("edges", gap), lambda g: g["to"] - g["from"] >= LENGTH)
+    return found.select("key", F.explode(gaps).alias("gap")).select("key", "gap.from", "gap.to")
 
 
 def _index_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -190,23 +237,29 @@ def _repeated_ranges(texts: DataFrame) -> DataFrame:
     found = stored(found, "repeat-segments")
     # A segment can repeat a string of its own only if the piece recurs in it.
     mixed = (F.min("content") != F.max("content")) | F.max("recurs")
-    names = found.groupBy("name").agg(F.count("*").alias("n"), mixed.alias("mixed")).where("n > 1 or mixed").drop("n")
+    common = F.sum(F.col("end") - F.col("start")) > INDEXED_BYTES
+    names = found.groupBy("name").agg(F.count("*").alias("n"), mixed.alias("mixed"), common.alias("common"))
+    names = names.where("n > 1 or mixed").drop("n")
     shared = stored(found.drop("recurs").join(names, "name"), "repeat-shared")
 
-    alike = shared.groupBy("name", "content", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "end")).alias("one"))
-    alike = stored(alike, "repeat-contents")
+    alike = shared.groupBy("name", "content", "mixed", "common")
+    alike = stored(alike.agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "end")).alias("one")), "repeat-contents")
     whole = shared.join(alike.where("n > 1").select("name", "content"), ["name", "content"])
 
     wanted = alike.where("mixed").groupBy("one.key").agg(
-        F.collect_list(F.struct("name", "content", F.col("one.start").alias("start"), F.col("one.end").alias("end"))).alias("wanted")
+        F.collect_list(F.struct("name", "content", "common", F.col("one.start").alias("start"), F.col("one.end").alias("end"))).alias("wanted")
     )
-    cut = texts.dropDuplicates(["key"]).join(wanted, "key").select("text", "wanted")
-    cut = cut.mapInPandas(_cut_segments, "name bigint, content bigint, segment binary")
-    ordered = cut.repartition("name").sortWithinPartitions("name")
+    cut = texts.dropDuplicates(["key"]).join(wanted, "key").select("key", "text", "wanted")
+    cut = cut.mapInPandas(_cut_segments, "name bigint, content bigint, common boolean, key bigint, start int, segment binary")
+    cut = stored(cut, "repeat-cut")
+    ordered = cut.where("not common").select("name", "content", "segment").repartition("name").sortWithinPartitions("name")
     parts = ordered.mapInPandas(_index_sorted, "name bigint, content bigint, from int, to int")
     partly = parts.join(alike.where("n = 1").select("name", "content", "one"), ["name", "content"])
-    return whole.select("key", F.col("start").alias("from"), F.col("end").alias("to")).union(
-        partly.select("one.key", F.col("one.start") + F.col("from"), F.col("one.start") + F.col("to"))
+    counted = _counted_ranges(cut.where("common").select("key", "start", "segment"))
+    return (
+        whole.select("key", F.col("start").alias("from"), F.col("end").alias("to"))
+        .union(partly.select("one.key", F.col("one.start") + F.col("from"), F.col("one.start") + F.col("to")))
+        .union(counted)
     )
 
 

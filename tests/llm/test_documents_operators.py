@@ -171,7 +171,7 @@ def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     assert {(r.g, r.p): r.quota for r in found.collect()} == expected
 
 
-def test_repeated_passages(docs):
+def _check_repeats(docs):
     cleaned = {r.key: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
     keys = [(r.key, (r.text or "").encode()) for r in docs.select(repeats._key().alias("key"), "text").collect()]
     n = repeats.LENGTH
@@ -185,6 +185,33 @@ def test_repeated_passages(docs):
         assert cleaned[key] == (len(text), sum(gone), len(re.findall(b"\1+", bytes(gone))), kept)
 
 
+def test_repeated_passages(docs):
+    _check_repeats(docs)
+
+
+def test_surroundings_of_a_common_passage_are_not_indexed_together(spark, monkeypatch):
+    rng, index, bound = random.Random(8), repeats._index_sorted, repeats.INDEXED_BYTES
+    line = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, before = line(230), [line(150) for _ in range(300)]
+    # Some share what stands before the passage, or a part of it, and two are equal.
+    texts = [f"{line(60)}{rng.choice(before)[rng.randint(0, 149):]}{passage}{line(200)}" for _ in range(1500)]
+    texts += [texts[0], passage * 3, "ab" * 3000]
+
+    def watched(batches):
+        def measured():
+            sizes = collections.Counter()
+            for batch in batches:
+                for name, segment in zip(batch["name"], batch["segment"]):
+                    sizes[name] += len(segment)
+                assert max(sizes.values(), default=0) <= bound
+                yield batch
+
+        return index(measured())
+
+    monkeypatch.setattr(repeats, "_index_sorted", watched)
+    _check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+
+
 def test_run_length_index_equals_brute_force():
     rng = random.Random(4)
     for _ in range(150):
