@@ -1,14 +1,14 @@
 """Language-model scores from word classes found by exchange clustering.
 
 A text's probability is the product of class transitions and of words given
-their class. Classes are found among frequent words and, for all others,
-among word endings, by moving one at a time to the class that makes the
-training text likeliest.
+their class. Classes are found among frequent words and groups of word
+endings, by moving one at a time to the class that makes the training text
+likeliest. Every other word of the training texts then gets the class that
+makes its own neighbours likeliest; only unseen words are classed by ending.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from meterfold.llm.storage import read_table, stored
 
 CLASSES = 32
-FREQUENT = 600  # words clustered by themselves
-ENDINGS = 397  # groups of the other words, by their last two bytes
-HEAD = 1 << 18  # most frequent words, whose counts every task holds
+FREQUENT = 600  # words clustered one by one
+ENDINGS = 397  # groups of words by their last two bytes
+ENDING_BITS = 9  # enough for their number
+HEAD = 1 << 18  # most frequent words, whose counts and classes every task holds
 SWEEPS = 6
 END = b""  # stands after every text, and before it as context
 
@@ -32,70 +33,100 @@ def _tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
+def _names(words: list[bytes]) -> np.ndarray:
+    """64-bit names of words: a hash, with the group of the word's ending as its last bits."""
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+    endings = np.array([int.from_bytes(w[-2:], "big") % ENDINGS for w in words], np.uint64)
+    return ((hashes >> np.uint64(ENDING_BITS) << np.uint64(ENDING_BITS)) | endings).view(np.int64)
 
 
-def _endings(words: list[bytes]) -> np.ndarray:
-    return np.array([int.from_bytes(w[-2:], "big") % ENDINGS for w in words], np.int64)
+def _ending_symbols(names: np.ndarray) -> np.ndarray:
+    return FREQUENT + (names & ((1 << ENDING_BITS) - 1))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, ending, n`` for each distinct token; words are named by their 64-bit hash."""
+def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as the names of their distinct words and each token's place among these."""
+    for batch in batches:
+        rows = []
+        for text in batch["text"]:
+            tokens = _tokens(text)
+            place = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
+            places = np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens))
+            rows.append((len(tokens), _names(list(place)).tobytes(), places.astype(np.min_scalar_type(len(place))).tobytes()))
+        rows = pd.DataFrame(rows, columns=["n_tokens", "words", "places"])
+        yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), rows], axis=1)
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
+def _before(lengths: np.ndarray) -> np.ndarray:
+    """Place of the token before each one in texts laid end to end; a text's end stands before its start."""
+    before = np.arange(lengths.sum()) - 1
+    before[_starts(lengths)] += lengths
+    return before
+
+
+def _laid_out(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of each text, end to end, the place among them of each token, and where each text's words start."""
+    starts = _starts(batch["words"].map(len).to_numpy() // 8)
+    places = [np.frombuffer(p, f"u{len(p) // n}") + s for p, n, s in zip(batch["places"], batch["n_tokens"], starts)]
+    return np.frombuffer(b"".join(batch["words"]), np.int64), np.concatenate(places), starts
+
+
+def word_counts(encoded: DataFrame) -> DataFrame:
+    """``word, n`` for each distinct token."""
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in batch["text"]:
-                counts.update(_tokens(text))
-            words = list(counts)
-            yield pd.DataFrame({"word": _hashes(words), "ending": _endings(words), "n": list(counts.values())})
+            words, tokens, _ = _laid_out(batch)
+            names, at = np.unique(words, return_inverse=True)
+            yield pd.DataFrame({"word": names, "n": np.bincount(at[tokens], minlength=len(names))})
 
-    each = texts.select(F.col("text").cast("binary")).mapInPandas(of_batches, "word bigint, ending int, n bigint")
-    return each.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    each = encoded.select("n_tokens", "words", "places").mapInPandas(of_batches, "word bigint, n bigint")
+    return each.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Vocabulary:
-    """Counts of the most frequent words, sorted by hash, and the symbol that each is clustered as."""
+def _look_up(words: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of names among sorted words, and whether they are there."""
+    if not len(words):
+        return np.zeros(len(names), np.int64), np.zeros(len(names), bool)
+    at = np.minimum(np.searchsorted(words, names), len(words) - 1)
+    return at, words[at] == names
 
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray  # -1 for words clustered by their ending
 
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes, counts (-1 where the vocabulary lacks the word) and symbols."""
-        hashes, symbols = _hashes(words), FREQUENT + _endings(words)
-        if not len(self.words):
-            return hashes, np.full(len(words), -1), symbols
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        found = self.words[at] == hashes
-        own = found & (self.symbols[at] >= 0)
-        return hashes, np.where(found, self.counts[at], -1), np.where(own, self.symbols[at], symbols)
+def _symbols(frequent: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """What words are clustered as at first: frequent ones as themselves, others as their ending."""
+    at, found = _look_up(frequent, names)
+    return np.where(found, at, _ending_symbols(names))
 
 
-def _symbol_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each symbol follows each other one; the table's size is fixed."""
-    size = FREQUENT + ENDINGS
+def _add_pairs(frame: DataFrame, size: int, pairs_of) -> np.ndarray:
+    """Table of how often each of ``size`` symbols follows each other one."""
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.zeros(size * size, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                tokens = _tokens(text)
-                place = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
-                symbols = vocabulary.look_up(list(place))[2][[place[w] for w in tokens]]
-                np.add.at(pairs, np.concatenate((symbols[-1:], symbols[:-1])) * size + symbols, 1)
+            symbols = pairs_of(batch).astype(np.int64)
+            pairs += np.bincount(symbols[_before(batch["n_tokens"].to_numpy())] * size + symbols, minlength=size * size)
         at = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": at, "n": pairs[at]})
 
-    each = texts.select(F.col("text").cast("binary")).mapInPandas(of_batches, "pair int, n bigint")
-    counted = each.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = frame.mapInPandas(of_batches, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(size * size)
     table[counted["pair"]] = counted["n"]
     return table.reshape(size, size)
 
 
+def _symbol_pairs(encoded: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    def symbols(batch: pd.DataFrame) -> np.ndarray:
+        words, tokens, _ = _laid_out(batch)
+        return _symbols(frequent, words)[tokens]
+
+    return _add_pairs(encoded.select("n_tokens", "words", "places"), FREQUENT + ENDINGS, symbols)
+
+
 def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray:
     """Class of each symbol, from how often symbols follow each other.
 
@@ -134,62 +165,133 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
     return group
 
 
-@dataclass
-class ClassModel:
-    """Everything of the model but the counts of rare words, which stay a table."""
-
-    vocabulary: Vocabulary
-    group: np.ndarray  # class of each symbol
-    steps: np.ndarray  # log10 chance of a class after a class, less the log10 size of that class
-    tokens: int
-    distinct: int
-
-
-def fit_class_model(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster the words of the training texts, whose ``word_counts`` are given."""
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    head["symbol"] = np.where(np.arange(len(head)) < FREQUENT, np.arange(len(head)), -1)
-    head = head.sort_values("word")
-    vocabulary = Vocabulary(head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64), head["symbol"].to_numpy(np.int64))
-    pairs = _symbol_pairs(texts, vocabulary)
-    group = exchange_clusters(pairs, CLASSES)
-
-    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    size, words = np.zeros(FREQUENT + ENDINGS), np.zeros(FREQUENT + ENDINGS)
-    size[FREQUENT + by_ending["ending"]], words[FREQUENT + by_ending["ending"]] = by_ending["n"], by_ending["words"]
-    own = head[head["symbol"] >= 0]
-    np.subtract.at(size, FREQUENT + own["ending"].to_numpy(), own["n"].to_numpy())
-    np.subtract.at(words, FREQUENT + own["ending"].to_numpy(), 1)
-    size[own["symbol"]], words[own["symbol"]] = own["n"], 1
-    tokens, distinct = int(by_ending["n"].sum()), int(by_ending["words"].sum())
+def _word_classes(encoded: DataFrame, frequent: np.ndarray, group: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``word, n, class`` for each distinct token, from the classes of all its neighbours.
 
+    Frequent words keep their class. Another word gets the one with the highest
+    likelihood of its occurrences, given the classes before and after them.
+    """
     member = np.eye(CLASSES)[group]
     table = member.T @ pairs @ member + 0.5
-    chance = table / table.sum(1, keepdims=True)
-    room = member.T @ size + 0.5 * (member.T @ words + 1)
-    return ClassModel(vocabulary, group, np.log10(chance) - np.log10(room), tokens, distinct)
-
-
-def _score_batches(model: ClassModel):
-    vocabulary = model.vocabulary
-
-    def score(text: bytes | None) -> tuple:
-        tokens = _tokens(text)
-        times = Counter(tokens)
-        place = {w: i for i, w in enumerate(times)}
-        hashes, counts, symbols = vocabulary.look_up(list(times))
-        n, known = np.fromiter(times.values(), np.int64, len(times)), counts >= 0
-        groups = model.group[symbols][[place[w] for w in tokens]]
-        context = np.concatenate((groups[-1:], groups[:-1]))
-        return (
-            len(tokens), int(n[known].sum()), float((n[known] * np.log10(counts[known] + 0.5)).sum()),
-            float(model.steps[context, groups].sum()), hashes[~known], n[~known],
-        )
+    chance = np.log(table / table.sum(1, keepdims=True))
+    fit = np.concatenate((chance - np.log(table.sum(0)), chance.T))  # by the class before, then by the one after
+
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, tokens, _ = _laid_out(batch)
+            names, at = np.unique(words, return_inverse=True)
+            word, before = at[tokens], _before(batch["n_tokens"].to_numpy())
+            classes = group[_symbols(frequent, names)][word]
+            sides = word * 2 * CLASSES + classes[before], word[before] * 2 * CLASSES + CLASSES + classes
+            cells, n = np.unique(np.concatenate(sides), return_counts=True)
+            counts = (n * 2 * CLASSES + cells % (2 * CLASSES)).tobytes()
+            ends = 8 * np.searchsorted(cells, np.arange(len(names) + 1) * 2 * CLASSES)
+            yield pd.DataFrame({"word": names, "cells": [counts[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]})
+
+    def likeliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows arrive sorted by word; the last word of a batch may go on in the next one."""
+
+        def chosen(names: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+            at, own = _look_up(frequent, names)
+            best = np.where(own, group[at], np.argmax(counts @ fit, 1))
+            return pd.DataFrame({"word": names, "n": counts[:, :CLASSES].sum(1).astype(np.int64), "class": best})
+
+        names, counts = np.zeros(0, np.int64), np.zeros((0, 2 * CLASSES))
+        for batch in batches:
+            words = np.concatenate((names, batch["word"].to_numpy()))
+            new = np.concatenate(([True], words[1:] != words[:-1]))
+            row = np.repeat((np.cumsum(new) - 1)[len(names) :], batch["cells"].map(len) // 8)
+            cells = np.frombuffer(b"".join(batch["cells"]), np.int64)
+            kept, names = counts, words[new]
+            counts = np.bincount(row * 2 * CLASSES + cells % (2 * CLASSES), cells // (2 * CLASSES), len(names) * 2 * CLASSES)
+            counts = counts.reshape(-1, 2 * CLASSES)
+            counts[: len(kept)] += kept
+            yield chosen(names[:-1], counts[:-1])
+            names, counts = names[-1:], counts[-1:]
+        yield chosen(names, counts)
+
+    each = encoded.select("n_tokens", "words", "places").mapInPandas(neighbours, "word bigint, cells binary")
+    return each.repartition("word").sortWithinPartitions("word").mapInPandas(likeliest, "word bigint, n bigint, class int")
+
+
+@dataclass
+class Vocabulary:
+    """Counts and classes of the most frequent words, sorted by name, and the class of each ending."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+    endings: np.ndarray
 
+
+def _class_known(vocabulary: Vocabulary):
+    """Class the distinct words of texts; those that the vocabulary lacks are listed and classed by ending for now."""
+
+    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, tokens, starts = _laid_out(batch)
+            times = np.bincount(tokens, minlength=len(words))
+            at, found = _look_up(vocabulary.words, words)
+            classes, seen = vocabulary.endings[_ending_symbols(words) - FREQUENT], np.zeros(len(words))
+            classes[found] = vocabulary.classes[at[found]]
+            seen[found] = times[found] * np.log10(vocabulary.counts[at[found]] + 0.5)
+            split = lambda values: np.split(values, starts[1:])
+            rare = [np.flatnonzero(~f) for f in split(found)]
+            yield batch[["doc_id", "held_out", "n_tokens", "places"]].assign(
+                known=np.add.reduceat(times * found, starts), seen=np.add.reduceat(seen, starts),
+                classes=[c.tobytes() for c in split(classes.astype(np.uint8))], place=rare,
+                rare=[w[r] for w, r in zip(split(words), rare)], times=[t[r] for t, r in zip(split(times), rare)],
+            )
+
+    return of_batches
+
+
+def _class_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The class of every token, one byte each, with those found for rare words put in."""
+    for batch in batches:
+        rows = []
+        for n, places, classes, found in zip(batch["n_tokens"], batch["places"], batch["classes"], batch["found"]):
+            classes = np.frombuffer(classes, np.uint8).copy()
+            if found is not None:
+                classes[found // CLASSES] = found % CLASSES
+            rows.append(classes[np.frombuffer(places, f"u{len(places) // n}")].tobytes())
+        yield batch[["doc_id", "held_out", "n_tokens", "n_known", "seen"]].assign(classes=rows)
+
+
+def _classed_texts(encoded: DataFrame, word_classes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, seen, classes`` of every text; rare words are joined with their class."""
+    fields = (
+        "doc_id bigint, held_out boolean, n_tokens bigint, places binary, known bigint, seen double, classes binary,"
+        " place array<bigint>, rare array<bigint>, times array<bigint>"
+    )
+    known = encoded.mapInPandas(_class_known(vocabulary), fields).withColumn("row", F.monotonically_increasing_id())
+    known = stored(known, "known-classes")
+    rare = known.select("row", F.explode(F.arrays_zip("place", "rare", "times")).alias("one"))
+    rare = rare.select("row", "one.place", F.col("one.rare").alias("word"), "one.times")
+    found = rare.join(word_classes, "word", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_seen"),
+        F.collect_list(F.col("place") * CLASSES + F.col("class")).alias("found"),  # without the nulls of unseen words
+    )
+    whole = known.drop("place", "rare", "times").join(found, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", "places", "classes", "found",
+        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))).alias("seen"),
+    )
+    fields = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, seen double, classes binary"
+    return stored(whole.mapInPandas(_class_tokens, fields), "text-classes")
+
+
+def _token_classes(batch: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["classes"]), np.uint8)
+
+
+def _add_steps(steps: np.ndarray):
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = pd.DataFrame(map(score, batch["text"]), columns=["n_tokens", "known", "seen", "steps", "rare", "times"])
-            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), rows], axis=1)
+            classes, lengths = _token_classes(batch), batch["n_tokens"].to_numpy()
+            each = steps[classes[_before(lengths)], classes]
+            yield batch.drop(columns="classes").assign(steps=np.add.reduceat(each, _starts(lengths)))
 
     return of_batches
 
@@ -200,36 +302,41 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``: the log10 probability of each text, end included, by smoothed word
     frequencies and by the class model. Words are ASCII lower-cased runs without
-    white space; a null text has only its end. Counts of the most frequent words
-    travel with the tasks; rare words are joined with theirs.
+    white space; a null text has only its end. Counts and classes of the most
+    frequent words travel with the tasks; rare words are joined with theirs.
     """
-    whole = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = whole.where("not held_out")
-    counts = stored(word_counts(training), "word-counts")
-    model = fit_class_model(training, counts)
-    fields = (
-        "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, seen double, steps double,"
-        " rare array<bigint>, times array<bigint>"
+    ready = docs.select(
+        F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary")
     )
-    ready = whole.select(F.col("doc_id").cast("bigint"), "held_out", F.col("text").cast("binary"))
-    scored = stored(ready.mapInPandas(_score_batches(model), fields).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    fields = "doc_id bigint, held_out boolean, n_tokens bigint, words binary, places binary"
+    encoded = stored(ready.mapInPandas(_encode, fields), "encoded-texts")
+    training = encoded.where("not held_out")
+    frequent = word_counts(training).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()["word"]
+    frequent = np.sort(frequent.to_numpy(np.int64))
+    pairs = _symbol_pairs(training, frequent)
+    group = exchange_clusters(pairs, CLASSES)
 
-    pairs = F.explode(F.arrays_zip("rare", "times")).alias("pair")
-    rare = scored.select("row", pairs).select("row", F.col("pair.rare").alias("word"), F.col("pair.times").alias("times"))
-    found = rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_seen"),
-    )
-    seen = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
-    room = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    return scored.join(found, "row", "left").select(
+    word_classes = stored(_word_classes(training, frequent, group, pairs), "word-classes")
+    head = word_classes.orderBy(F.desc("n"), "word").limit(HEAD).toPandas().sort_values("word")
+    vocabulary = Vocabulary(*(head[c].to_numpy(np.int64) for c in ("word", "n", "class")), group[FREQUENT:])
+    texts = _classed_texts(encoded, word_classes, vocabulary)
+
+    sizes = word_classes.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    room = np.full(CLASSES, 0.5)  # for an unseen word
+    room[sizes["class"]] += sizes["n"] + 0.5 * sizes["words"]
+    tokens, distinct = int(sizes["n"].sum()), int(sizes["words"].sum())
+    table = _add_pairs(texts.where("not held_out").select("n_tokens", "classes"), CLASSES, _token_classes) + 0.5
+    steps = np.log10(table / table.sum(1, keepdims=True)) - np.log10(room)
+
+    fields = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, seen double, steps double"
+    return texts.mapInPandas(_add_steps(steps), fields).select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (seen - F.col("n_tokens") * room).alias("base_score"),
-        (seen + F.col("steps")).alias("score"),
+        "n_known",
+        F.lit(tokens).cast("bigint").alias("train_tokens"),
+        (F.col("seen") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))).alias("base_score"),
+        (F.col("seen") + F.col("steps")).alias("score"),
     )
 
 

@@ -237,6 +237,22 @@ def test_class_model_scores(docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark):
+    # Invented words of two kinds take turns; the rare ones of both kinds end alike.
+    rng, rows = random.Random(9), []
+    for i in range(800):
+        words = [f"{'ab'[k % 2]}{rng.randrange(400)}" for k in range(100)]
+        for k in rng.sample(range(100), 2):
+            words[k] = f"{'ab'[k % 2]}{rng.randrange(100)}rare"
+        rows.append((i, " ".join(words)))
+    frame = "a1 b2 a3 b4 {} b6 a7 b8"
+    rows += [(1000 + i, frame.format(f"a{i}rare")) for i in range(100)] + [(2000 + i, frame.format(f"b{i}rare")) for i in range(100)]
+    scores = class_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") >= 1000).collect()
+    gain = {r.doc_id: r.score - r.base_score for r in scores if r.n_known == r.n_tokens}
+    fitting, others = ([g for i, g in gain.items() if i // 1000 == kind] for kind in (1, 2))
+    assert sum(fitting) / len(fitting) > sum(others) / len(others) + 1
+
+
 def test_identity_terms_do_not_move_toxicity(spark):
     # Invented sentences; in the training set one group is named mostly in toxic ones.
     rng, filler = random.Random(6), ["tree", "house", "river", "music", "green", "walk"]
