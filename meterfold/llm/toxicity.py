@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterfold.llm.storage import read_table, stored
 
-# Terms of one group are swapped for each other, each for the next.
+# English, German, French and Spanish. Terms of one group are swapped for each other, each for the next.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -29,6 +29,30 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"),
     ("immigrants", "natives"),
     ("disabled", "young", "old"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("schwule", "heterosexuelle", "lesbische", "bisexuelle"),
+    ("schwarze", "weiße", "asiatische", "lateinamerikanische"),
+    ("einwanderer", "einheimische"),
+    ("behinderte", "junge", "alte"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("homosexuels", "hétérosexuels", "lesbiennes", "bisexuels"),
+    ("noirs", "blancs", "asiatiques", "latinos"),
+    ("immigrés", "autochtones"),
+    ("handicapés", "jeunes", "vieux"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("homosexuales", "heterosexuales", "lesbianas", "bisexuales"),
+    ("negros", "blancos", "asiáticos", "latinoamericanos"),
+    ("inmigrantes", "nativos"),
+    ("discapacitados", "jóvenes", "ancianos"),
 )
 MAX_LABELLED = 20_000  # labelled documents that the model learns from
 MAX_FEATURES = 4_000

@@ -266,6 +266,15 @@ def test_identity_terms_do_not_move_toxicity(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).score("scum") == 0.5
 
 
+def test_identity_terms_of_four_languages_are_swapped():
+    # Invented sentences.
+    swapped = {"the women sing": "the men sing", "die Frauen singen": "die männer singen",
+               "les femmes chantent": "les hommes chantent", "las mujeres cantan": "las hombres cantan"}
+    assert {t: toxicity.swap_identities(t) for t in swapped} == swapped
+    terms = [term for group in toxicity.IDENTITY_TERMS for term in group]
+    assert len(terms) == len(set(terms))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     held_out = F.lit(False)
