@@ -28,7 +28,7 @@ MIN_VALUE = 6
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 MIN_RATIO = 12.0  # natural logarithm by which the random model has to win
-SAMPLE_DOCUMENTS = 2_000  # whose words train the models
+SAMPLE_DOCUMENTS = 2_000  # different ones, whose words train the models
 SAMPLE_TASKS = 24
 REDACTED = "<redacted>"
 
@@ -36,13 +36,15 @@ REDACTED = "<redacted>"
 def labelled_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``sample, is_random``: identifiers, and as many random strings.
 
-    Words of at most ``max_documents`` documents, chosen by hash, are taken
+    Words of at most ``max_documents`` different texts, chosen by hash, are taken
     alone and joined as in snake case, kebab case, camel case, constants and
     paths; rulers of one repeated character are ordinary too. Each has its digest
     in Base64 or hexadecimal digits as a random counterpart.
     """
-    some = docs.select("text", F.xxhash64("text").alias("seed")).where("text is not null").orderBy("seed").limit(max_documents)
-    some = some.repartition(SAMPLE_TASKS, "seed")  # the limit leaves one partition
+    texts = docs.select("text", F.xxhash64("text").alias("seed")).where("text is not null")
+    seeds = texts.select("seed").distinct().orderBy("seed").limit(max_documents)  # only hashes are compared across the table
+    some = texts.join(F.broadcast(seeds), "seed", "left_semi").dropDuplicates(["seed"])
+    some = some.repartition(SAMPLE_TASKS, "seed")  # so small a table is left in few partitions
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{2,20}(?![A-Za-z0-9])"), F.lit(0)))
     symbol = f"substr('{ALPHABET}', 1 + pmod(xxhash64(x), {len(ALPHABET)}), 1)"
     near = "slice(w, greatest(i - 1, 1), 4)"  # the words before x, and x

@@ -124,6 +124,13 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert found == {3, 4}
 
 
+def test_copies_do_not_crowd_out_other_training_texts(spark):
+    texts = [("".join(random.Random(i).choices("abcdefgh", k=12)),) for i in range(20)]
+    docs = spark.createDataFrame([t for t in texts for _ in range(50)], "text string")
+    samples = secret_scan.labelled_samples(docs, 20).where("not is_random")
+    assert sorted(r.sample for r in samples.collect()) == sorted(t for t, in texts)
+
+
 def _rules(text: str) -> tuple:
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
     at = collections.defaultdict(list)
