@@ -113,9 +113,9 @@ def _add_pairs(frame: DataFrame, size: int, pairs_of) -> np.ndarray:
         at = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": at, "n": pairs[at]})
 
-    counted = frame.mapInPandas(of_batches, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = frame.mapInPandas(of_batches, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * size)
-    table[counted["pair"]] = counted["n"]
+    table[counted["pair"].to_numpy()] = counted["n"].to_numpy()
     return table.reshape(size, size)
 
 
@@ -168,8 +168,9 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
 def _word_classes(encoded: DataFrame, frequent: np.ndarray, group: np.ndarray, pairs: np.ndarray) -> DataFrame:
     """``word, n, class`` for each distinct token, from the classes of all its neighbours.
 
-    Frequent words keep their class. Another word gets the one with the highest
-    likelihood of its occurrences, given the classes before and after them.
+    Frequent words keep their class, so their neighbours aren't shuffled. Another
+    word gets the one with the highest likelihood of its occurrences, given the
+    classes before and after them.
     """
     member = np.eye(CLASSES)[group]
     table = member.T @ pairs @ member + 0.5
@@ -186,15 +187,14 @@ def _word_classes(encoded: DataFrame, frequent: np.ndarray, group: np.ndarray, p
             cells, n = np.unique(np.concatenate(sides), return_counts=True)
             counts = (n * 2 * CLASSES + cells % (2 * CLASSES)).tobytes()
             ends = 8 * np.searchsorted(cells, np.arange(len(names) + 1) * 2 * CLASSES)
-            yield pd.DataFrame({"word": names, "cells": [counts[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]})
+            rows = pd.DataFrame({"word": names, "cells": [counts[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]})
+            yield rows[~_look_up(frequent, names)[1]]
 
     def likeliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows arrive sorted by word; the last word of a batch may go on in the next one."""
 
         def chosen(names: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-            at, own = _look_up(frequent, names)
-            best = np.where(own, group[at], np.argmax(counts @ fit, 1))
-            return pd.DataFrame({"word": names, "n": counts[:, :CLASSES].sum(1).astype(np.int64), "class": best})
+            return pd.DataFrame({"word": names, "n": counts[:, :CLASSES].sum(1).astype(np.int64), "class": np.argmax(counts @ fit, 1)})
 
         names, counts = np.zeros(0, np.int64), np.zeros((0, 2 * CLASSES))
         for batch in batches:
@@ -211,7 +211,10 @@ def _word_classes(encoded: DataFrame, frequent: np.ndarray, group: np.ndarray, p
         yield chosen(names, counts)
 
     each = encoded.select("n_tokens", "words", "places").mapInPandas(neighbours, "word bigint, cells binary")
-    return each.repartition("word").sortWithinPartitions("word").mapInPandas(likeliest, "word bigint, n bigint, class int")
+    fields = "word bigint, n bigint, class int"
+    others = each.repartition("word").sortWithinPartitions("word").mapInPandas(likeliest, fields)
+    kept = zip(frequent.tolist(), pairs.sum(0).astype(int).tolist(), group.tolist())
+    return others.union(encoded.sparkSession.createDataFrame(list(kept), fields))
 
 
 @dataclass
@@ -311,14 +314,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     fields = "doc_id bigint, held_out boolean, n_tokens bigint, words binary, places binary"
     encoded = stored(ready.mapInPandas(_encode, fields), "encoded-texts")
     training = encoded.where("not held_out")
-    frequent = word_counts(training).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()["word"]
-    frequent = np.sort(frequent.to_numpy(np.int64))
+    frequent = word_counts(training).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()["word"]
+    frequent = np.sort(frequent.to_numpy())
     pairs = _symbol_pairs(training, frequent)
     group = exchange_clusters(pairs, CLASSES)
 
     word_classes = stored(_word_classes(training, frequent, group, pairs), "word-classes")
-    head = word_classes.orderBy(F.desc("n"), "word").limit(HEAD).toPandas().sort_values("word")
-    vocabulary = Vocabulary(*(head[c].to_numpy(np.int64) for c in ("word", "n", "class")), group[FREQUENT:])
+    head = word_classes.orderBy(F.desc("n"), "word").limit(HEAD).toArrow().sort_by("word")
+    vocabulary = Vocabulary(*(head[c].to_numpy() for c in ("word", "n", "class")), group[FREQUENT:])
     texts = _classed_texts(encoded, word_classes, vocabulary)
 
     sizes = word_classes.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
