@@ -275,9 +275,7 @@ def usage_answer_report(spark: SparkSession, tables_dir: str, folder: str | None
     result = report.usage_answer_report(_clean(spark, tables_dir), read_registry(spark, tables_dir))
     path = os.path.join(_output(spark, "usage_answer_report", folder), "report")
     sinks.write_report_csv(result, path)
-    return spark.read.schema("number bigint, question string, answer string, points bigint").option(
-        "header", True
-    ).csv(path)
+    return sinks.read_csv(spark, path, result.schema)
 
 
 def daily_answer_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterfold.functions.columns import hours_since_midnight_utc, is_missing_value
+from meterfold.functions.columns import hours_since_midnight_utc, is_missing_value, trimmed_sql
 from meterfold.functions.sql import ACCEPTED_SQL, with_clean
 from meterfold.operators.melt import MELT_HOURLY_SQL, melt_hourly
-from meterfold.plans.clean import CLEAN_READINGS_SQL
+from meterfold.plans.clean import CLEAN_READINGS_SQL, clean_readings
 from meterfold.schema import (
     ACCEPTED_DATA_TYPES,
     CLEAN_COLUMNS,
@@ -32,6 +32,8 @@ FULL_DAY_MASK = (1 << len(HOURS)) - 1
 # Largest array built when one group of identical rows is expanded back into copies.
 _EXPAND_CHUNK = 4096
 
+_GOOD_CODES = ", ".join(f"'{code}'" for code in GOOD_QC_CODES)
+
 
 def hour_mask(hour: str = "interval_hour"):
     """Aggregate: bit h-1 set for every hour h present in the group."""
@@ -74,44 +76,28 @@ def rows_per_data_type(wide: DataFrame, types=ACCEPTED_DATA_TYPES) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def _stage_flags(long: DataFrame) -> DataFrame:
-    accepted = F.coalesce(F.col("data_type").isin(*ACCEPTED_DATA_TYPES), F.lit(False))
-    good = accepted & F.coalesce(F.col("qc_code").isin(*GOOD_QC_CODES), F.lit(False))
-    present = good & ~is_missing_value(F.col("interval_value"))
-    return long.select("*", accepted.alias("accepted"), good.alias("good"), present.alias("present"))
-
-
 def cleaning_funnel(wide: DataFrame) -> DataFrame:
-    """Rows left after each cleaning stage, from one scan and one shuffle.
+    """Rows left after each cleaning stage.
 
-    Long rows are grouped on all 13 columns with their multiplicity; stage
-    counts are conditional sums of it and the clean count is the number of
-    passing groups.
+    All stages but the last are counted inside the wide rows, without a shuffle;
+    only rows of accepted types are shuffled, still wide, to count distinct readings.
     """
-    groups = (
-        _stage_flags(melt_hourly(wide))
-        .groupBy(*CLEAN_COLUMNS, "accepted", "good", "present")
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
-    totals = groups.agg(
-        F.sum("m").alias("long_rows"),
-        F.sum(F.when(F.col("accepted"), F.col("m"))).alias("accepted_type"),
-        F.sum(F.when(F.col("good"), F.col("m"))).alias("good_qc"),
-        F.sum(F.when(F.col("present"), F.col("m"))).alias("value_present"),
-        F.count_if(F.col("present")).alias("distinct"),
-    )
-    stages = ["wide_rows", "long_rows", "accepted_type", "good_qc", "value_present", "distinct"]
-    value = {
-        "wide_rows": F.coalesce(F.col("long_rows"), F.lit(0)) / 24,
-        **{s: F.coalesce(F.col(s), F.lit(0)) for s in stages[1:]},
-    }
-    rows = F.array(
-        *[
-            F.struct(F.lit(i).alias("step"), F.lit(s).alias("stage"), value[s].cast("long").alias("n_rows"))
-            for i, s in enumerate(stages, start=1)
-        ]
+    good = [f"coalesce({trimmed_sql(f'qc_{h}')} IN ({_GOOD_CODES}), false)" for h in HOURS]
+    present = [f"({g} AND interval_{h} IS NOT NULL AND NOT isnan(interval_{h}))" for h, g in zip(HOURS, good)]
+    in_row = lambda tests: "+".join(f"CAST({t} AS INT)" for t in tests)
+    accepted = F.coalesce(F.col("data_type").isin(*ACCEPTED_DATA_TYPES), F.lit(False))
+    rows = wide.select(accepted.alias("accepted"), F.expr(in_row(good)).alias("good"), F.expr(in_row(present)).alias("present"))
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("wide_rows"),
+        (F.count(F.lit(1)) * len(HOURS)).alias("long_rows"),
+        (F.count_if("accepted") * len(HOURS)).alias("accepted_type"),
+        F.sum(F.when(F.col("accepted"), F.col("good"))).alias("good_qc"),
+        F.sum(F.when(F.col("accepted"), F.col("present"))).alias("value_present"),
     )
-    return totals.select(F.inline(rows))
+    stage = lambda i, name, n: F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), F.coalesce(n, F.lit(0)).cast("long").alias("n_rows"))
+    before = counts.select(F.inline(F.array(*[stage(i, c, F.col(c)) for i, c in enumerate(counts.columns, start=1)])))
+    left = clean_readings(wide).agg(F.count(F.lit(1)).alias("n"))
+    return before.union(left.select(F.inline(F.array(stage(6, "distinct", F.col("n"))))))
 
 
 def qc_code_distribution(wide: DataFrame) -> DataFrame:
@@ -138,27 +124,23 @@ def rejection_reason():
 def quarantine_rejected_readings(wide: DataFrame) -> DataFrame:
     """Every melted reading that misses the clean table, with its first failing reason.
 
-    Passing rows are grouped with their multiplicity and each copy beyond
-    the first comes back as a ``duplicate``. The copies are regenerated in
-    bounded chunks, so even a huge group of identical rows never builds one
-    large array.
+    Wide rows are shuffled once, by series and day. Equal readings then meet in
+    one task, where they are counted: all copies of a failing reading come back,
+    and all but the first of a passing one, as ``duplicate``. Copies are written
+    out in bounded chunks, so even a huge group of identical rows never builds
+    one large array.
     """
-    long = melt_hourly(wide).withColumn("reason", rejection_reason())
-    failed = long.where(F.col("reason").isNotNull())
-    passing = long.where(F.col("reason").isNull()).groupBy(*CLEAN_COLUMNS).agg(
-        (F.count(F.lit(1)) - 1).alias("extra")
-    ).where(F.col("extra") > 0)
-    chunk = F.lit(_EXPAND_CHUNK)
-    repeats = (
-        passing.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("extra") - 1) / chunk).cast("long"))))
-        .withColumn(
-            "n",
-            F.least(chunk.cast("long"), F.col("extra") - F.col("chunk") * chunk),
-        )
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
-        .select(*CLEAN_COLUMNS, F.lit("duplicate").alias("reason"))
+    long = melt_hourly(wide.repartition(*SERIES_DAY_KEY)).withColumn("reason", rejection_reason())
+    groups = long.groupBy(*CLEAN_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("copies"))
+    rejected = groups.withColumn("copies", F.col("copies") - F.col("reason").isNull().cast("long")).where("copies > 0")
+    full = F.array_repeat(F.lit(_EXPAND_CHUNK), (F.col("copies") / _EXPAND_CHUNK).cast("int"))
+    chunks = F.array_append(full, (F.col("copies") % _EXPAND_CHUNK).cast("int"))
+    copy = F.explode(F.array_repeat(F.lit(0), F.col("chunk")))
+    return (
+        rejected.withColumn("chunk", F.explode(chunks))
+        .withColumn("copy", copy)
+        .select(*CLEAN_COLUMNS, F.coalesce("reason", F.lit("duplicate")).alias("reason"))
     )
-    return failed.select(*CLEAN_COLUMNS, "reason").unionByName(repeats)
 
 
 def duplicate_wide_rows(wide: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """The twelve-question usage report, for the whole period or per reading day.
 
-Both variants share one plan shape: a handful of aggregates over the clean
-table, grouped by the report period (a constant for the whole period, the
-reading day otherwise), are turned into (period, number, answer) rows and
-joined to a grid of period x question. The clean table is checkpointed
-once, so the branches read it instead of each repeating the cleaning; the
-only value fetched to the driver is the registry's distinct meter count.
+The clean table is reduced to one row of totals per series and day, which is
+checkpointed once. A handful of aggregates over these totals, grouped by the
+report period (a constant for the whole period, the reading day otherwise),
+are turned into (period, number, answer) rows and joined to a grid of period x
+question. The only value fetched to the driver is the registry's distinct
+meter count.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from meterfold.functions.columns import usage, usage_text
 from meterfold.functions.sql import usage_sql, with_clean
 from meterfold.operators.filters import filter_service_type
-from meterfold.operators.quality import FULL_DAY_MASK, series_day_masks
-from meterfold.operators.registry import key_usage_exact, top_per_group
-from meterfold.schema import REGISTRY_KEY, SERIES_KEY
+from meterfold.operators.quality import FULL_DAY_MASK, hour_mask
+from meterfold.operators.registry import top_per_group
+from meterfold.schema import HOURS, REGISTRY_KEY, SERIES_DAY_KEY, SERIES_KEY
+from meterfold.session import checkpointed
 
 # The report's questions and their weights, by number.
 QUESTIONS = (
@@ -81,22 +82,51 @@ def registered_meters(registry: DataFrame) -> int:
     return registry.agg(F.count_distinct("meter_number")).first()[0]
 
 
-def _answer_rows(clean: DataFrame, registry: DataFrame, keys: list[str], n_registered: int) -> DataFrame:
-    hour7 = F.when(F.col("interval_hour") == REPORT_HOUR, F.col("interval_value"))
-    basics = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), usage().alias("total"), usage(hour7).alias("hour7")
-    ).select(*keys, _rows([(1, F.col("n")), (2, usage_text(F.col("total"))), (4, usage_text(F.col("hour7")))]))
+def series_day_totals(clean: DataFrame) -> DataFrame:
+    """One row per series and day: readings, usage, usage in each of the 24 hours and the mask of hours read.
+
+    All twelve questions can be answered from these totals.
+    """
+    hour = F.col("interval_hour")
+    return clean.groupBy(*SERIES_DAY_KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        usage().alias("usage"),
+        F.array(*[usage(F.when(hour == h, F.col("interval_value"))) for h in HOURS]).alias("hours"),
+        hour_mask().alias("mask"),
+    )
+
+
+def _answer_rows(totals: DataFrame, registry: DataFrame, keys: list[str], n_registered: int) -> DataFrame:
+    """``number, answer`` per group of ``keys``, from series-day totals."""
+    basics = totals.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.sum("usage").alias("total"), F.array(*[F.sum(F.col("hours")[h - 1]) for h in HOURS]).alias("hours")
+    )
+    by_hour = F.transform("hours", lambda u, i: F.struct(u.alias("u"), (-i - 1).alias("neg_hour")))
+    peak = F.array_max(F.filter(by_hour, lambda h: h["u"].isNotNull()))
+    basics = basics.select("*", peak.alias("peak")).select(
+        *keys,
+        _rows(
+            [
+                (1, F.col("n")),
+                (2, usage_text(F.col("total"))),
+                (4, usage_text(F.col("hours")[REPORT_HOUR - 1])),
+                (9, -F.col("peak.neg_hour")),
+                (10, usage_text(F.col("peak.u"))),
+            ]
+        ),
+    )
 
     residential_keys = filter_service_type(registry, REPORT_SERVICE).select(*REGISTRY_KEY)
     residential = (
-        key_usage_exact(clean, tuple(keys))
+        totals.groupBy(*keys, *REGISTRY_KEY)
+        .agg(F.sum("usage").alias("usage"))
         .join(residential_keys, list(REGISTRY_KEY), "left_semi")
         .groupBy(*keys)
         .agg(F.sum("usage").alias("u"))
         .select(*keys, _rows([(3, usage_text(F.col("u")))]))
     )
 
-    per_meter = clean.groupBy(*keys, "meter_number").agg(usage().alias("usage"))
+    per_meter = totals.groupBy(*keys, "meter_number").agg(F.sum("usage").alias("usage"))
     top2 = top_per_group(per_meter, keys, "meter_number", 2).select(*keys, "rank", "meter_number")
     top = top2.join(per_meter, [*keys, "meter_number"]).select(
         *keys,
@@ -108,14 +138,9 @@ def _answer_rows(clean: DataFrame, registry: DataFrame, keys: list[str], n_regis
         ),
     )
 
-    hourly = clean.groupBy(*keys, "interval_hour").agg(usage().alias("usage"))
-    peak = hourly.groupBy(*keys).agg(
-        F.max(F.struct(F.col("usage").alias("v"), (-F.col("interval_hour")).alias("neg_hour"))).alias("p")
-    ).select(*keys, _rows([(9, -F.col("p.neg_hour")), (10, usage_text(F.col("p.v")))]))
-
     meters = registry.select("meter_number").distinct()
     silent = (
-        clean.select(*keys, "meter_number")
+        totals.select(*keys, "meter_number")
         .distinct()
         .join(meters, ["meter_number"], "left_semi")
         .groupBy(*keys)
@@ -123,16 +148,13 @@ def _answer_rows(clean: DataFrame, registry: DataFrame, keys: list[str], n_regis
         .select(*keys, _rows([(11, F.lit(n_registered) - F.col("n_reporting"))]))
     )
 
-    partial = (F.col("mask") != 0) & (F.col("mask") != FULL_DAY_MASK)
     # Per day, each incomplete series-day counts; over the period, each series once.
-    units = series_day_masks(clean).where(partial)
+    units = totals.where(F.col("mask") != FULL_DAY_MASK)
     if "start_date" not in keys:
         units = units.select(*SERIES_KEY).distinct().withColumn(_PERIOD, F.lit(0))
     incomplete = units.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(*keys, _rows([(12, F.col("n"))]))
 
-    return basics.unionByName(residential).unionByName(top).unionByName(peak).unionByName(silent).unionByName(
-        incomplete
-    )
+    return basics.unionByName(residential).unionByName(top).unionByName(silent).unionByName(incomplete)
 
 
 def _report(grid: DataFrame, answers: DataFrame, keys: list[str], n_registered: int) -> DataFrame:
@@ -145,27 +167,22 @@ def _report(grid: DataFrame, answers: DataFrame, keys: list[str], n_registered:
     return joined.select(*keys, "number", "question", answer.alias("answer"), "points")
 
 
-def usage_answer_report(clean: DataFrame, registry: DataFrame, materialize: bool = True) -> DataFrame:
-    """Twelve rows (number, question, answer, points) over all clean readings.
-
-    ``materialize=False`` skips the checkpoint when ``clean`` is already a stored table.
-    """
+def usage_answer_report(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Twelve rows (number, question, answer, points) over all clean readings."""
     spark = clean.sparkSession
     n_registered = registered_meters(registry)
-    keyed = (clean.checkpoint() if materialize else clean).withColumn(_PERIOD, F.lit(0))
+    totals = checkpointed(series_day_totals(clean)).withColumn(_PERIOD, F.lit(0))
     grid = spark.range(1).select(F.lit(0).alias(_PERIOD), _catalog_rows())
-    answers = _answer_rows(keyed, registry, [_PERIOD], n_registered)
+    answers = _answer_rows(totals, registry, [_PERIOD], n_registered)
     return _report(grid, answers, [_PERIOD], n_registered).drop(_PERIOD)
 
 
-def daily_answer_report(
-    clean: DataFrame, registry: DataFrame, days: DataFrame, materialize: bool = True
-) -> DataFrame:
+def daily_answer_report(clean: DataFrame, registry: DataFrame, days: DataFrame) -> DataFrame:
     """Twelve rows per reading day in ``days`` (a start_date column); the registry is not filtered."""
     n_registered = registered_meters(registry)
-    clean = clean.checkpoint() if materialize else clean
+    totals = checkpointed(series_day_totals(clean))
     grid = days.select("start_date").distinct().select("start_date", _catalog_rows())
-    answers = _answer_rows(clean, registry, ["start_date"], n_registered)
+    answers = _answer_rows(totals, registry, ["start_date"], n_registered)
     return _report(grid, answers, ["start_date"], n_registered).select(
         "start_date", "number", "answer", "points"
     )

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PYTHON_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     PYTHON_BATCH_LIMIT: "8m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,6 +70,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, keep its rows in the shared folder and go on from there.
+
+    Works in a session without a checkpoint folder too. In a session made by
+    ``build_session`` Spark removes the rows once nothing refers to them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "meterfold", job, uuid.uuid4().hex)

@@ -12,6 +12,7 @@ measuring and splits a skewed file's lines otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,22 +21,28 @@ from pyspark.sql import functions as F
 from meterfold.functions.columns import finite_double_sql, trimmed, trimmed_sql
 from meterfold.plans.clean import clean_readings_sql
 from meterfold.schema import FILE_DATE_FORMATS, FILE_FIELD_NAMES, WIDE_SCHEMA
+from meterfold.session import checkpointed
 
 DELIVERY = ["file_name", "received_at"]
 
+# What tells files in folders apart: two may have the same name.
+FILE = ["file_path", *DELIVERY]
+
 INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the pipe-delimited files at ``path``: ``file_name, line_no, line, received_at``.
+    """Lines of the pipe-delimited files in the folder ``path`` and the folders inside it.
 
-    A file's modification time stands for its delivery. Large files are read in
+    Columns: ``file_path, file_name, line_no, line, received_at``. A file's
+    modification time stands for its delivery. Large files are read in
     several blocks, each numbered from where the blocks before it end, so no
-    task needs a whole file.
+    task needs a whole file. The places of the blocks are found once, by a first
+    pass over the files that keeps a row per block.
     """
-    block = ["file", "block"]
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+    block = ["file_path", "block"]
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -43,10 +50,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
     )
     blocks = lines.groupBy(*block).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    begun = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begun = checkpointed(blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n"))
     line_no = F.col("place") - F.col("first") + F.col("before") + 1
-    return lines.join(begun, block).select("file_name", line_no.alias("line_no"), "line", "received_at")
+    return lines.join(begun, block).select("file_path", "file_name", line_no.alias("line_no"), "line", "received_at")
 
 
 def split_fields(line: Column) -> Column:
@@ -71,20 +78,20 @@ def scan_raw_text(files: DataFrame) -> DataFrame:
     )
 
 
-def header_positions(files: DataFrame) -> DataFrame:
-    """Per delivery: the header's field count, each wanted field's position, and validity.
+def header_positions(files: DataFrame, delivery: Sequence[str] = DELIVERY) -> DataFrame:
+    """Per delivery: the header's field count, each wanted field's position, names it lacks, and validity.
 
     A position is 0 when the header lacks the name; such a header is invalid.
     """
     headers = files.where(F.col("line_no") == 1).select(
-        *DELIVERY, F.transform(split_fields(F.col("line")), lambda x: trimmed(x)).alias("header")
+        *delivery, F.transform(split_fields(F.col("line")), lambda x: trimmed(x)).alias("header")
     )
     positions = "named_struct(" + ", ".join(
         f"'{col}', CAST(array_position(header, '{name}') AS INT)" for col, name in FILE_FIELD_NAMES.items()
     ) + ") AS pos"
-    valid = " AND ".join(f"pos.`{c}` > 0" for c in FILE_FIELD_NAMES) + " AS valid_header"
-    return headers.selectExpr(*DELIVERY, "CAST(size(header) AS INT) AS header_fields", positions).selectExpr(
-        "*", valid
+    missing = "array_except(array(" + ", ".join(f"'{name}'" for name in FILE_FIELD_NAMES.values()) + "), header) AS missing"
+    return headers.selectExpr(*delivery, "CAST(size(header) AS INT) AS header_fields", positions, missing).selectExpr(
+        "*", "size(missing) = 0 AS valid_header"
     )
 
 
@@ -104,38 +111,62 @@ def _typed_sql(col: str, dtype: str) -> str:
 
 @dataclass
 class ParsedFiles:
-    """Wide rows parsed from valid deliveries, plus lines set aside."""
+    """Wide rows parsed from valid deliveries, lines set aside, and deliveries rejected for their header."""
 
     wide: DataFrame
     quarantine: DataFrame
+    rejected: DataFrame
 
 
-def parse_daily_files(files: DataFrame) -> ParsedFiles:
+def parse_daily_files(
+    files: DataFrame, delivery: Sequence[str] = DELIVERY, headers: DataFrame | None = None, named: bool = False
+) -> ParsedFiles:
     """Bind each data line's fields by its delivery's header names.
 
     Empty fields are null; numbers that are not finite are null; Start Date
     is read in either known format. Short lines get nulls for the missing
     trailing fields and extra trailing fields are ignored, but both are also
     recorded in the quarantine, as are all lines of a delivery that has no
-    header or one that lacks a wanted name.
+    header or one that lacks a wanted name. ``rejected`` lists each header that
+    lacks names, with these names.
+
+    ``delivery`` names the columns that tell deliveries apart, ``headers`` holds
+    their first lines if the caller has them at hand, and ``named`` keeps
+    ``file_name`` in the wide rows.
     """
-    positions = header_positions(files)
+    positions = header_positions(files if headers is None else headers, delivery)
     lines = files.where(F.col("line_no") != 1).select(
-        *DELIVERY, "line_no", "line", split_fields(F.col("line")).alias("fields")
+        *delivery, "line_no", "line", split_fields(F.col("line")).alias("fields")
     )
-    bound = lines.join(positions, DELIVERY, "left").withColumn("valid_header", F.coalesce("valid_header", F.lit(False)))
+    bound = lines.join(positions.drop("missing"), list(delivery), "left").withColumn("valid_header", F.coalesce("valid_header", F.lit(False)))
     types = {f.name: f.dataType.simpleString() for f in WIDE_SCHEMA.fields}
     wide = bound.where("valid_header").selectExpr(
+        *["file_name"] * named,
         *[f"{_typed_sql(c, types[c])} AS `{c}`" for c in FILE_FIELD_NAMES],
         "received_at",
     )
     n_fields = F.size("fields").cast("int")
     reason = F.when(~F.col("valid_header"), "header").when(n_fields != F.col("header_fields"), "field_count")
     quarantine = (
-        bound.select(*DELIVERY, "line_no", "line", n_fields.alias("n_fields"), "header_fields", reason.alias("reason"))
+        bound.select(*delivery, "line_no", "line", n_fields.alias("n_fields"), "header_fields", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    return ParsedFiles(wide=wide, quarantine=quarantine)
+    rejected = positions.where("not valid_header").select(*delivery, "header_fields", "missing")
+    return ParsedFiles(wide=wide, quarantine=quarantine, rejected=rejected)
+
+
+def scan_wide_readings(spark: SparkSession, path: str) -> ParsedFiles:
+    """Typed wide readings of the pipe-delimited files in a folder, one row per data line.
+
+    ``wide`` holds ``file_name``, the 58 fields of the line in either layout, and
+    the file's modification time as ``received_at``. Files are told apart by their
+    full path, so equal names in two folders are two files. Nothing is filtered;
+    repeated lines and files stay. A file whose first line lacks a field name
+    gives no rows and is listed in ``rejected``; an empty file gives nothing.
+    """
+    files = read_export_files(spark, path)
+    headers = checkpointed(files.where("line_no = 1"))  # one line a file, needed by every result
+    return parse_daily_files(files, FILE, headers, named=True)
 
 
 def _field_sql(col: str, dtype: str) -> str:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterfold.plans.clean import passing_readings
 from meterfold.plans.incremental import append_by_day, path_exists, stored_days, unstored_rows
 from meterfold.schema import CLEAN_COLUMNS
+from meterfold.session import checkpointed
 from meterfold.sources.daily_files import CLEAN_DAILY_FILES_SQL, parse_daily_files
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
@@ -50,11 +51,11 @@ def _wanted_lines(spark: SparkSession, lines: DataFrame, ledger: str) -> DataFra
 def ingest_batch(spark: SparkSession, lines: DataFrame, work: str, batch_id: int) -> None:
     """Parse, quarantine and merge one batch of delivered lines."""
     store, quarantine, ledger = (os.path.join(work, p) for p in ("clean", "quarantine", "ingested_files"))
-    new_lines = _wanted_lines(spark, lines, ledger).checkpoint()
+    new_lines = checkpointed(_wanted_lines(spark, lines, ledger))
     parsed = parse_daily_files(new_lines)
     parsed.quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
 
-    candidates = passing_readings(parsed.wide).checkpoint()
+    candidates = checkpointed(passing_readings(parsed.wide))
     days = [r[0] for r in candidates.select("start_date").distinct().collect()]
     append_by_day(unstored_rows(candidates, stored_days(spark, store, days)), store)
     header = F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header")
