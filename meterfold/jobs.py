@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterfold.operators import approx, changes, profiles, quality, registry as reg, timeseries, usage
+from meterfold.operators import approx, changes, flat_runs, forecast, peers, profiles, quality, registry as reg, timeseries, usage
 from meterfold.operators.filters import lookup_account
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
@@ -267,6 +267,29 @@ def silent_meters_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.silent_meters_by_day(read_registry(spark, tables_dir), clean_readings(wide), first, last)
 
 
+# Settlement, benchmarking and forecasts
+
+
+def usage_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.usage_restatements(read_meter_days(spark, tables_dir))
+
+
+def coincident_peak_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.coincident_peak_shares(_clean(spark, tables_dir))
+
+
+def peer_usage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.peer_usage_comparison(_clean(spark, tables_dir), read_registry(spark, tables_dir))
+
+
+def longest_flat_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flat_runs.longest_flat_run(_clean(spark, tables_dir))
+
+
+def meter_usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.meter_usage_forecast(_clean(spark, tables_dir))
+
+
 # Reports
 
 

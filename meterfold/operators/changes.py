@@ -1,12 +1,14 @@
-"""What changes between deliveries of a meter-day and between a meter's hardware units."""
+"""What changes between deliveries of a meter-day and between a meter's hardware units, and how totals are restated."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterfold.functions.columns import as_double, is_missing_value, usage
+from meterfold.functions.columns import as_double, is_missing_value, usage, utc_date
 from meterfold.functions.sql import CELLS_SQL, as_double_sql, usage_sql, with_clean
+from meterfold.operators.filters import filter_data_types
+from meterfold.plans.clean import clean_readings, passing_readings_sql
 from meterfold.schema import DELIVERY_KEY, INTERVAL_COLUMNS
 
 
@@ -60,6 +62,40 @@ def meter_exchange_usage(clean: DataFrame) -> DataFrame:
     ).where("n_serials > 1").drop("n_serials")
 
 
+def usage_restatements(wide: DataFrame) -> DataFrame:
+    """Total usage of each reading day as known at the end of each date on which rows for it arrived.
+
+    A delivery holds from the date it arrives to the date the next one for the same
+    meter, channel, data type and day arrives. Its usage is therefore added on the
+    first date and taken away on the second, and a running sum of these changes
+    gives every total. Deliveries without a clean reading still end earlier ones.
+    """
+    delivery = [*DELIVERY_KEY, "received_at"]
+    read = clean_readings(wide, extra_cols=["received_at"]).groupBy(*delivery).agg(usage().alias("usage"), F.count("*").alias("n"))
+    nothing = [F.lit(0).cast(read.schema["usage"].dataType).alias("usage"), F.lit(0).cast("long").alias("n")]
+    arrived = filter_data_types(wide).select(*delivery, *nothing)
+    deliveries = read.unionByName(arrived).groupBy(*delivery).agg(F.sum("usage").alias("usage"), F.sum("n").alias("n"))
+    next_at = F.lead("received_at").over(Window.partitionBy(*DELIVERY_KEY).orderBy("received_at"))
+    change = lambda at, sign: F.struct(
+        utc_date(F.col(at)).alias("received_date"), (F.col("usage") * sign).alias("usage"), (F.col("n") * sign).alias("n")
+    )
+    changes = deliveries.withColumn("next_at", next_at).select(
+        "start_date", F.inline(F.array(change("received_at", 1), change("next_at", -1)))
+    )
+    dates = wide.select("start_date", utc_date(F.col("received_at")).alias("received_date"), *nothing)
+    daily = changes.where("received_date is not null").unionByName(dates).groupBy("start_date", "received_date")
+    daily = daily.agg(F.sum("usage").alias("usage"), F.sum("n").alias("n"))
+    in_turn = Window.partitionBy("start_date").orderBy("received_date")
+    first = F.row_number().over(in_turn) == 1
+    return daily.select(
+        "start_date",
+        "received_date",
+        as_double(F.sum("usage").over(in_turn)).alias("usage"),
+        F.sum("n").over(in_turn).alias("n_readings"),
+        F.when(~first, as_double(F.col("usage"))).alias("change"),
+    )
+
+
 _KEY_SQL = ", ".join(DELIVERY_KEY)
 
 RESEND_VALUE_CHANGES_SQL = f"""
@@ -91,3 +127,24 @@ METER_EXCHANGE_USAGE_SQL = with_clean(
       WINDOW turn AS (PARTITION BY meter_number ORDER BY first_date NULLS FIRST, serial_number)
     ) AS s WHERE n_serials > 1"""
 )
+
+# Every day is cleaned anew from what had arrived by each date.
+_KNOWN_SQL = ", w.received_at AS received_at, w.known_date AS received_date"
+USAGE_RESTATEMENTS_SQL = f"""
+WITH arrivals AS (SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS arrived FROM meter_days),
+days AS (SELECT DISTINCT start_date, arrived AS known_date FROM arrivals),
+latest AS (
+  SELECT m.*, d.known_date FROM days AS d
+  JOIN arrivals AS m ON m.start_date = d.start_date AND m.arrived <= d.known_date
+  QUALIFY received_at = max(received_at) OVER (PARTITION BY d.known_date, {", ".join(f"m.{c}" for c in DELIVERY_KEY)})
+),
+clean AS (SELECT DISTINCT * FROM ({passing_readings_sql("latest", _KNOWN_SQL)}) AS passing),
+totals AS (
+  SELECT d.start_date, d.known_date AS received_date, coalesce({usage_sql("c.interval_value")}, 0) AS u,
+         count(c.interval_hour) AS n_readings
+  FROM days AS d LEFT JOIN clean AS c ON c.start_date = d.start_date AND c.received_date = d.known_date GROUP BY ALL
+)
+SELECT start_date, received_date, {as_double_sql("u")} AS usage, n_readings,
+       {as_double_sql("u - lag(u) OVER (PARTITION BY start_date ORDER BY received_date)")} AS change
+FROM totals
+"""
