@@ -7,6 +7,7 @@ the first explains much better than the second is a secret.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ PATTERNS = {
     RANDOM: r"[A-Za-z0-9+/_-]{20,}",
 }
 MIN_VALUE = 6
+PLAIN = "^([A-Z]?[a-z]{0,14}|[A-Z]{1,15}|[0-9]{1,4})$"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 MIN_RATIO = 12.0  # natural logarithm by which the random model has to win
@@ -32,6 +34,9 @@ SAMPLE_DOCUMENTS = 2_000  # different ones, whose words train the models
 SAMPLE_TASKS = 24
 REDACTED = "<redacted>"
 
+SPANS = "array<struct<start: int, kind: int, end: int>>"
+_CHUNK = 256
+
 
 def labelled_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``sample, is_random``: identifiers, and as many random strings.
@@ -86,7 +91,11 @@ def fit_ratios(samples: DataFrame) -> list[float]:
 
 
 def _is_secret(kind: str, found: Column, ratios: Column) -> Column:
-    """Whether a match of the kind's pattern counts."""
+    """Whether a match of the kind's pattern counts.
+
+    The parts of a path are judged one by one, and plain words and short numbers
+    between dashes are no evidence.
+    """
     if kind == ASSIGN:
         return F.char_length(F.regexp_extract(found, PATTERNS[ASSIGN], 1)) >= MIN_VALUE
     if kind != RANDOM:
@@ -96,7 +105,9 @@ def _is_secret(kind: str, found: Column, ratios: Column) -> Column:
     def step(state: Column, code: Column) -> Column:
         return F.struct(code.alias("at"), (state["sum"] + F.get(ratios, state["at"] * (len(ALPHABET) + 1) + code)).alias("sum"))
 
-    return F.aggregate(_codes(found), start, step, lambda state: state["sum"] > MIN_RATIO)
+    ratio = lambda word: F.when(word.rlike(PLAIN), 0.0).otherwise(F.aggregate(_codes(word), start, step, lambda state: state["sum"]))
+    total = lambda part: F.aggregate(F.transform(F.split(part, "[_-]"), ratio), F.lit(0.0), lambda a, b: a + b)
+    return F.exists(F.split(found, "/"), lambda part: total(part) > MIN_RATIO)
 
 
 def _ratio_column(ratios: list[float]) -> Column:
@@ -105,23 +116,49 @@ def _ratio_column(ratios: list[float]) -> Column:
 
 def _spans(text: Column, kind: str, ratios: Column) -> Column:
     """Spans of a kind: matches and the gaps between them, laid end to end."""
-    none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int>>)")
     gaps = F.transform(F.split(text, PATTERNS[kind], -1), lambda g: F.char_length(g))
     found = F.transform(
         F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)),
         lambda m: F.struct(F.char_length(m).alias("n"), _is_secret(kind, m, ratios).alias("hit")),
     )
+    step = lambda g, m: F.struct((g + m["n"]).alias("step"), m["n"].alias("n"), m["hit"].alias("hit"))
+    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, step)  # the last gap has no match after it
+
+    def laid(steps: Column) -> Column:
+        ends = _running(F.transform(steps, lambda s: s["step"]), lambda a, b: a + b)
+        placed = F.filter(F.arrays_zip(steps.alias("of"), ends.alias("end")), lambda s: s["of"]["hit"])
+        kind_of = F.lit(KINDS.index(kind)).alias("kind")
+        return F.transform(placed, lambda s: F.struct((s["end"] - s["of"]["n"]).alias("start"), kind_of, s["end"].alias("end")))
+
+    return F.when(text.rlike(PATTERNS[kind]), _bound(steps, laid)).otherwise(F.expr(f"cast(array() as {SPANS})"))
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, add) -> Column:
+    """The first value of an array, then each further one added to the result before it.
+
+    An array grows by being copied, so this is done in chunks, and the result at
+    the end of each chunk is then added to all of the next ones.
+    """
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.coalesce(pair["match"]["n"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        spans = F.when(pair["match"]["hit"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def chain(values: Column) -> Column:
+        longer = lambda out, x: F.array_append(out, add(F.element_at(out, -1), x))
+        return F.aggregate(F.slice(values, F.lit(2), F.size(values)), F.slice(values, 1, 1), longer)
 
-    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("match"))
-    laid = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(PATTERNS[kind]), laid).otherwise(none)
+    def chunks(values: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(values), F.lit(_CHUNK)), lambda at: chain(F.slice(values, at + 1, F.lit(_CHUNK))))
+
+    def joined(chunks: Column) -> Column:
+        ends = chain(F.transform(F.filter(chunks, lambda c: F.size(c) > 0), lambda c: F.element_at(c, -1)))
+        before = lambda ends, i: F.get(ends, i - 1)
+        go_on = lambda ends: F.transform(chunks, lambda c, i: F.when(i == 0, c).otherwise(F.transform(c, lambda x: add(before(ends, i), x))))
+        return F.flatten(_bound(ends, go_on))
+
+    return _bound(_bound(values, chunks), joined)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -144,18 +181,36 @@ def _written(spans: Column) -> Column:
 
 
 def redact_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """The documents with every secret in ``text`` replaced, kind after kind; other columns stay."""
-    for kind in KINDS:
-        docs = docs.withColumn("text", _redacted(F.col("text"), kind, _ratio_column(ratios)))
-    return docs
-
-
-def _redacted(text: Column, kind: str, ratios: Column) -> Column:
-    hidden = lambda match: F.when(_is_secret(kind, match, ratios), REDACTED).otherwise(match)
-    found = F.transform(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), hidden)
-    pairs = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), found.alias("match"))
-    shown = F.transform(pairs, lambda p: F.concat(p["gap"], F.coalesce(p["match"], F.lit(""))))
-    return F.when(text.rlike(PATTERNS[kind]), F.array_join(shown, "")).otherwise(text)
+    """The documents with every secret in ``text`` replaced; other columns stay.
+
+    Secrets that overlap are replaced as one, so nothing is left of either. Null
+    texts stay null.
+    """
+    text = F.col("text")
+    found = F.array_sort(F.concat(*[_spans(text, kind, _ratio_column(ratios)) for kind in KINDS]))
+    return docs.withColumn("text", F.when(_any_match(text), _bound(found, lambda spans: _without(text, spans))).otherwise(text))
+
+
+def _any_match(text: Column) -> Column:
+    return reduce(Column.__or__, (text.rlike(pattern) for pattern in PATTERNS.values()))
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with a mark in the place of sorted spans; those that overlap share one."""
+    wide = F.encode(text, "UTF-32")  # four bytes a character, so that a place is found without counting
+    piece = lambda wide, start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+
+    def shown(wide: Column) -> Column:
+        reached = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        return _bound(reached, lambda reached: F.concat(
+            F.array_join(F.transform(spans, lambda s, i: _bound(
+                F.when(i == 0, 0).otherwise(F.get(reached, i - 1)),
+                lambda after: F.when(s["start"] >= after, F.concat(piece(wide, after, s["start"]), F.lit(REDACTED))).otherwise(""),
+            )), ""),
+            piece(wide, F.element_at(reached, -1), F.length(wide) / 4),
+        ))
+
+    return F.when(F.size(spans) > 0, _bound(wide, shown)).otherwise(text)
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

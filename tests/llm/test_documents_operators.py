@@ -124,6 +124,20 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert found == {3, 4}
 
 
+def test_redaction_leaves_no_part_of_a_secret(docs, spark):
+    # Invented secrets that overlap, beside an ordinary address and a path.
+    ratios = secret_scan.fit_ratios(secret_scan.labelled_samples(docs))
+    long = "qJ7xZp0Vw3Rk9TmB5sYc" + _HEX + "Zk4WmT9bXq2LsV7dRf"
+    texts = {
+        1: (f"é🙂 {long} 🙂", "é🙂 <redacted> 🙂"), 2: ("qJ7xZp0Vw3Rk9TmB5sYc1LfD8hNatoken=abcdef1.", "<redacted>"),
+        3: (f"{_KEY} token: ab {_KEY}\n", "<redacted> token: ab <redacted>\n"), 4: (None, None), 5: ("", ""),
+        6: ("token=abcdefgh " * 700, "<redacted> " * 700),
+        7: (u := "https://example.com/articles/2024/03/05/how-to-train-your-model-in-5-steps /usr/lib/python3/site-packages/module", u),
+    }
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in secret_scan.redact_secrets(rows, ratios).collect()} == {i: t for i, (_, t) in texts.items()}
+
+
 def test_copies_do_not_crowd_out_other_training_texts(spark):
     texts = [("".join(random.Random(i).choices("abcdefgh", k=12)),) for i in range(20)]
     docs = spark.createDataFrame([t for t in texts for _ in range(50)], "text string")
