@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,12 @@ from pyspark.sql import functions as F
 from meterfold.llm.storage import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-_CACHED_FRAGMENTS = 300_000  # kept per worker before the cache starts anew
+_CACHE_BYTES = 96 << 20  # kept per worker before the cache starts anew
+_ENTRY_BYTES = 250  # what an entry takes besides its texts
+_LONG_FRAGMENT = 200  # bytes; longer ones hardly come again and aren't kept
+
+# Last bytes of the white space outside ASCII.
+_BLANK_ENDS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -48,7 +54,10 @@ class ForcedBoundaryBpe:
         self._added = {t["content"].encode(): np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
         vocabulary |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
         self._tokens = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
+        longest_first = sorted(filter(None, self._added), key=len, reverse=True)
+        self._added_pattern = re.compile(b"(" + b"|".join(map(re.escape, longest_first)) + b")") if longest_first else None
         self._cache: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
 
     @staticmethod
     def _forced_boundaries(tokens) -> np.ndarray:
@@ -56,14 +65,17 @@ class ForcedBoundaryBpe:
 
         The splitter that runs before the merges looks past blanks and takes
         an apostrophe with the letters after it, so no cut follows a blank or
-        stands before an apostrophe; nor does one split a character.
+        stands before an apostrophe; nor does one split a character. Beyond
+        ASCII only the last byte of a character is looked at, so none follows
+        a byte that may end a blank.
         """
         inside = np.zeros((256, 256), bool)
         for token in tokens:
             codes = np.frombuffer(token, np.uint8)
             inside[codes[:-1], codes[1:]] = True
         after, before = np.zeros(256, bool), np.ones(256, bool)
-        after[0x21:0x7F] = True
+        after[[*range(0x21, 0x7F), *range(0x80, 0xC0)]] = True
+        after[_BLANK_ENDS] = False
         before[[ord("'"), *range(0x80, 0xC0)]] = False
         return ~inside & after[:, None] & before[None, :]
 
@@ -74,25 +86,27 @@ class ForcedBoundaryBpe:
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        out, rest = [], text
-        while rest:
-            found = [(i, -len(t), t) for t in self._added if (i := rest.find(t)) >= 0]
-            stop, _, special = min(found, default=(len(rest), 0, b""))
-            if stop:
-                out.append(self._encode_plain(rest[:stop]))
-            if special:
-                out.append(self._added[special])
-            rest = rest[stop + len(special) :]
-        return b"".join(out)
+        if self._added_pattern is None:
+            return self._encode_plain(text)
+        parts = self._added_pattern.split(text)  # every second one is a special token
+        return b"".join(self._added[p] if i % 2 else self._encode_plain(p) for i, p in enumerate(parts) if p)
 
     def _encode_plain(self, text: bytes) -> bytes:
         parts = self.fragments(text)
-        if len(self._cache) > _CACHED_FRAGMENTS:
+        if self._cached_bytes > _CACHE_BYTES:
             self._cache.clear()
-        if new := [p for p in dict.fromkeys(parts) if p not in self._cache]:
+            self._cached_bytes = 0
+        new = [p for p in dict.fromkeys(parts) if p not in self._cache]
+        if new:
             coded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
             self._cache.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(new, coded))
-        return b"".join(map(self._cache.__getitem__, parts))
+        ids = b"".join(map(self._cache.__getitem__, parts))
+        for part in new:
+            if len(part) > _LONG_FRAGMENT:
+                del self._cache[part]
+            else:
+                self._cached_bytes += len(part) + len(self._cache[part]) + _ENTRY_BYTES
+        return ids
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")

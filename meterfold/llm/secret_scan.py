@@ -26,7 +26,7 @@ PATTERNS = {
     RANDOM: r"[A-Za-z0-9+/_-]{20,}",
 }
 MIN_VALUE = 6
-PLAIN = "^([A-Z]?[a-z]{0,14}|[A-Z]{1,15}|[0-9]{1,4})$"
+PLAIN = "^([A-Z]?[a-z]{0,14}|[A-Z]{0,15})[0-9]{0,4}$"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 MIN_RATIO = 12.0  # natural logarithm by which the random model has to win

@@ -111,12 +111,17 @@ def test_secrets(docs):
     assert _KEY not in text and _HEX not in text and "hunter2secret" not in text and "token:ab" in text
 
 
-def test_random_strings_are_told_from_identifiers(spark):
-    # Invented training texts and tokens.
+@pytest.fixture(scope="module")
+def ratios(spark):
+    """Models trained on invented texts."""
     rng = random.Random(2)
     parts = ["max", "con", "nec", "tion", "ac", "count", "ser", "vice", "re", "quest", "hand", "ler", "in", "ter", "nal", "ele", "ment", "num", "ber"]
     texts = [(" ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(60)),) for _ in range(150)]
-    ratios = secret_scan.fit_ratios(secret_scan.labelled_samples(spark.createDataFrame(texts, "text string")))
+    return secret_scan.fit_ratios(secret_scan.labelled_samples(spark.createDataFrame(texts, "text string")))
+
+
+def test_random_strings_are_told_from_identifiers(spark, ratios):
+    # Invented names and tokens.
     names = ["internalRequestHandlerElement", "MAXIMUM_CONNECTION_NUMBER", "-" * 40]
     tokens = ["qJ7xZp0Vw3Rk9TmB5sYc1LfD8hNa", "Zk4WmT9-bXq2LsV7_dRf0HjYp6Gc"]
     rows = spark.createDataFrame(list(enumerate([*names, *tokens])), "doc_id bigint, text string")
@@ -124,9 +129,8 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert found == {3, 4}
 
 
-def test_redaction_leaves_no_part_of_a_secret(docs, spark):
+def test_redaction_leaves_no_part_of_a_secret(spark, ratios):
     # Invented secrets that overlap, beside an ordinary address and a path.
-    ratios = secret_scan.fit_ratios(secret_scan.labelled_samples(docs))
     long = "qJ7xZp0Vw3Rk9TmB5sYc" + _HEX + "Zk4WmT9bXq2LsV7dRf"
     texts = {
         1: (f"é🙂 {long} 🙂", "é🙂 <redacted> 🙂"), 2: ("qJ7xZp0Vw3Rk9TmB5sYc1LfD8hNatoken=abcdef1.", "<redacted>"),
