@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterfold.operators import approx, changes, flat_runs, forecast, peers, profiles, quality, registry as reg, timeseries, usage
+from meterfold.operators import approx, billing, changes, flat_runs, forecast, level_shifts, peers, profiles, quality
+from meterfold.operators import registry as reg, timeseries, usage
 from meterfold.operators.filters import lookup_account
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
@@ -286,10 +287,25 @@ def longest_flat_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_runs.longest_flat_run(_clean(spark, tables_dir))
 
 
+def usage_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return level_shifts.usage_level_shifts(_clean(spark, tables_dir))
+
+
+def billing_load_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Complete hourly usage from the latest deliveries, written as Parquet for the billing system."""
+    history = billing.billing_load_history(incremental.clean_latest_deliveries(read_meter_days(spark, tables_dir)))
+    path = os.path.join(_output(spark, "billing_load_history", folder), "history")
+    sinks.replacing(history, path).parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def meter_usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.meter_usage_forecast(_clean(spark, tables_dir))
 
 
+BILLING_LOAD_HISTORY_SQL = billing.billing_load_history_sql(incremental.UPSERT_LATEST_RESENDS_SQL)
+
+
 # Reports
 
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from fixtures import wide_row
 from meterfold import jobs
+from meterfold.operators.billing import billing_load_history
 from meterfold.operators.changes import usage_restatements
 from meterfold.operators.flat_runs import longest_flat_run
 from meterfold.operators.forecast import meter_usage_forecast
+from meterfold.operators.level_shifts import usage_level_shifts
 from meterfold.operators.peers import coincident_peak_shares, peer_usage_comparison
 from meterfold.plans.clean import clean_readings
+from meterfold.plans.incremental import clean_latest_deliveries
 from meterfold.schema import HOURS, REGISTRY_SCHEMA, WIDE_SCHEMA
 from table_checks import data_dir
 
@@ -82,6 +85,28 @@ def test_shares_in_the_earliest_of_equal_peaks(spark):
     assert [tuple(r)[3:5] for r in coincident_peak_shares(without).collect()] == [(-1.0, None)]
 
 
+def test_missing_hours_are_estimated_from_like_ones(spark):
+    # Two Fridays; the second lacks hour 5, and no day lacks fewer than hour 6.
+    bad = {"qc": {5: "9", 6: "9"}}
+    rows = [_row("M1", 0, 1.0, qc={6: "9"}), _row("M1", 7, 9.0, 9, **bad), _row("M1", 7, 3.0, 10, **bad), _row("M2", 2, -1.0)]
+    found = billing_load_history(clean_latest_deliveries(_wide(spark, rows))).collect()
+    hours = {(r.start_date.day, r.interval_hour): (r.usage, r.basis) for r in found if r.meter_number == "M1"}
+    assert len(hours) == 8 * 24 and len(found) == 9 * 24
+    assert hours[8, 4] == (3.0, "measured") and hours[8, 5] == (1.0, "weekday") and hours[4, 4] == (2.0, "hour")
+    assert hours[1, 6] == hours[8, 6] == hours[3, 6] == (pytest.approx((23 * 1.0 + 22 * 3.0) / 45), "series")
+
+
+def test_level_shift_on_the_day_of_the_change(spark):
+    days = [dt.date(2024, 3, d) for d in range(1, 20)]
+    rows = [wide_row("A1", "M1", "KWH", values=dict.fromkeys(HOURS, 1.0 if i < 9 else 3.0), day=d) for i, d in enumerate(days)]
+    rows += [wide_row("A1", "M2", "KWH", day=d) for d in days]  # never changes
+    rows += [wide_row("A1", "M3", "KWH", values={1: float(i)}, day=d) for i, d in enumerate(days[:13])]  # too few days
+    rows += [wide_row("A1", "M4", "KWH", values={1: i % 2 * 5.0}, day=d) for i, d in enumerate(days[:15])]
+    found = {r.meter_number: tuple(r)[1:] for r in usage_level_shifts(clean_readings(_wide(spark, rows))).collect()}
+    assert found.keys() == {"M1", "M4"} and found["M1"] == (days[9], 24.0, 72.0, 48.0, pytest.approx(1.0))
+    assert found["M4"][0] == days[7]  # two splits explain the same
+
+
 def test_forecast_uses_earlier_days_only(spark):
     rows = [_row("M1", d, 2.0, values={8: 10.0, 9: -1.0}) for d in range(10)] + [_row("M2", 1, 0.0, qc={3: "9"}), _row("M9", 8, 5.0)]
     changed = [r if r[8] < DAYS[3] else _row(r[1], r[8].day - 1, 99.0) for r in rows]
