@@ -12,7 +12,7 @@ import tempfile
 from fixtures import hand_wide, wide_row
 from meterfold.plans.clean import clean_readings
 from meterfold.schema import HOURS, WIDE_SCHEMA
-from meterfold.streaming import readings
+from meterfold.streaming import readings, silence
 
 
 def _land(df, folder, name):
@@ -96,3 +96,16 @@ def test_daily_files_ingest_takes_a_delivery_in_parts(spark):
         daily_files.start_daily_files_ingest(lines, out, ck).awaitTermination()
     assert sorted({r.interval_value for r in daily_files.read_ingested(spark, out).collect()}) == [1.5, 4.0]
     assert daily_files.read_quarantine(spark, out).count() == 0
+
+
+def test_silence_is_raised_while_it_lasts_and_closed_later(spark):
+    work = tempfile.mkdtemp(prefix="silence-test-")
+    landing, log, ck = (os.path.join(work, p) for p in ("landing", "log", "ck"))
+    t0, at = dt.datetime(2024, 3, 6), lambda hours: dt.datetime(2024, 3, 6) + dt.timedelta(hours=hours)
+    runs = [[("M1", 0), ("M2", 0), ("M2", 0), ("M3", 0)], [("M3", 72), ("M2", 80)], [("M1", 90), ("M3", 91)]]
+    seen = []
+    for i, run in enumerate(runs):  # each run starts anew from the checkpoint
+        _land(spark.createDataFrame([wide_row("A1", m, "KWH", received=at(h)) for m, h in run], WIDE_SCHEMA), landing, f"{i:04d}")
+        silence.start_silence_alerts(readings.wide_stream(spark, os.path.join(landing, "*"), 1), log, ck).awaitTermination()
+        seen.append({(r.meter_number, r.silent_since): r.resumed_at for r in silence.read_silences(spark, log).collect()})
+    assert seen == [{}, {("M1", t0): None, ("M2", t0): at(80)}, {("M1", t0): at(90), ("M2", t0): at(80)}]
