@@ -14,12 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterfold.operators import approx, billing, changes, flat_runs, forecast, level_shifts, peers, profiles, quality
+from meterfold.operators import approx, billing, changes, comparison_groups, flat_runs, forecast, level_shifts, peers, profiles, quality
 from meterfold.operators import registry as reg, timeseries, usage
 from meterfold.operators.filters import lookup_account
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
-from meterfold.plans import incremental, report
+from meterfold.plans import erasure, incremental, report
 from meterfold.plans.clean import clean_readings, sort_readings
 from meterfold.plans.clean import preview_rows as clean_preview
 from meterfold.plans.clean import clean_readings_as_coded as _as_coded
@@ -113,6 +113,16 @@ def quarantine_rejected_readings(spark: SparkSession, tables_dir: str, folder: s
     return spark.read.parquet(path)
 
 
+def erase_account(spark: SparkSession, tables_dir: str, folder: str | None = None, account: str = DEFAULT_ACCOUNT) -> DataFrame:
+    """Store the clean and the rejected readings and the registry, then erase one account from all three."""
+    work = _output(spark, "erase_account", folder)
+    wide = read_meter_days(spark, tables_dir)
+    erasure.store_rows(clean_readings(wide), work, "clean_readings")
+    erasure.store_rows(quality.quarantine_rejected_readings(wide), work, "rejected_readings")
+    erasure.store_rows(read_registry(spark, tables_dir), work, "registry")
+    return erasure.erase_account(spark, work, account)
+
+
 # Reshaping and scans
 
 
@@ -279,6 +289,10 @@ def coincident_peak_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peers.coincident_peak_shares(_clean(spark, tables_dir))
 
 
+def comparison_group_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparison_groups.comparison_group_meters(_clean(spark, tables_dir))
+
+
 def peer_usage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peers.peer_usage_comparison(_clean(spark, tables_dir), read_registry(spark, tables_dir))
 
@@ -469,3 +483,5 @@ LOOKUP_METER_SQL = with_clean(f"SELECT * FROM clean WHERE meter_number = ({_TOP_
 SQL_METER_LOOKUP_SQL = with_clean(
     f"SELECT dt, meter_number, conversion_factor FROM clean WHERE meter_number = ({_TOP_METER_SQL})"
 )
+
+ERASE_ACCOUNT_SQL = erasure.erase_account_sql(DEFAULT_ACCOUNT)
