@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -50,34 +51,55 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return of_batches(text.cast("binary"))
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """All pairs ``a < b`` of distinct fingerprints that differ in 1 to ``max_bits`` bits.
+def _variants(max_bits: int, exact: int) -> tuple[list[int], list[int]]:
+    """What the index keeps of a fingerprint: for each variant a mask of the bits kept, and the bit left out.
 
-    ``fingerprints`` has the column ``fp`` without repeats. The 64 bits are cut
-    into ``max_bits // 2 + 1`` segments, so that two fingerprints within reach
-    differ by at most one bit in some segment. Each fingerprint is indexed by its
-    segments with one bit left out, in turn for every bit. Two segments that
-    differ by one bit agree when that bit is left out, so an equality join
-    finds every pair; the whole distance is checked inside the join.
+    Fingerprints within ``max_bits`` bits agree in ``exact`` segments and differ
+    by at most one bit in another. So each choice of that many segments is kept
+    with one bit left out, in turn for every bit. If the segments are
+    equal, one of these variants is enough: that of the lowest bit stands for any difference.
     """
-    n = max_bits // 2 + 1
+    n = max_bits + exact if exact else max_bits // 2 + 1
     cuts = [BITS * i // n for i in range(n + 1)]
-    low = "case " + " ".join(f"when bit < {hi} then {lo}" for lo, hi in zip(cuts, cuts[1:])) + " end"
-    width = "case " + " ".join(f"when bit < {hi} then {hi - lo}" for lo, hi in zip(cuts, cuts[1:])) + " end"
-    index = (
-        fingerprints.select("fp", F.expr(f"explode(sequence(0, {BITS - 1}))").alias("bit"))
-        .selectExpr("fp", "bit", f"{low} as low", f"{width} as width")
-        .selectExpr(
-            "fp", "bit",
-            "shiftrightunsigned(fp, low) & (shiftleft(1L, width) - 1) & ~shiftleft(1L, bit - low) as rest",
-            "bit = low as first",
-        )
-    )
+    kept, left = [], []
+    for chosen in combinations(zip(cuts, cuts[1:]), exact + 1):
+        bits = [bit for low, high in chosen for bit in range(low, high)]
+        kept += [sum(1 << b for b in bits if b != bit) for bit in bits]
+        left += [(1 << BITS) - 1, *(1 << bit for bit in bits[1:])]
+    return kept, left
+
+
+def exact_segments(n: int, max_bits: int) -> int:
+    """How many equal segments to ask for among ``n`` fingerprints.
+
+    More of them make longer keys, which chance meets less often, but more
+    variants; this weighs the variants against the chance meetings.
+    """
+
+    def rows(exact: int) -> float:
+        kept, _ = _variants(max_bits, exact)
+        return n * len(kept) * (1 + n / 2 ** (1 + min(k.bit_count() for k in kept)))
+
+    return min(range(4), key=rows)
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int, exact: int = 0) -> DataFrame:
+    """All pairs ``a < b`` of distinct fingerprints that differ in 1 to ``max_bits`` bits.
+
+    ``fingerprints`` has the column ``fp`` without repeats. The bits are cut
+    into so few segments that two fingerprints within reach differ by at most
+    one bit in some segment. They agree there when that bit is left out, so an
+    equality join of these variants finds every pair; the whole distance is checked
+    inside the join. ``exact`` more segments have to be equal, which suits large tables.
+    """
+    signed = lambda masks: F.lit(np.array(masks, np.uint64).view(np.int64).tolist())
+    kept, left = map(signed, _variants(max_bits, exact))
+    index = fingerprints.select("fp", F.posexplode(kept).alias("variant", "mask"))
+    index = index.select("fp", "variant", F.col("fp").bitwiseAND(F.col("mask")).alias("rest"), F.get(left, "variant").alias("left"))
     a, b = index.alias("a"), index.alias("b")
     near = F.expr(
-        f"a.bit = b.bit and a.rest = b.rest and a.fp < b.fp and bit_count(a.fp ^ b.fp) <= {max_bits}"
-        # of equal segments one entry is enough
-        " and (a.first or (shiftrightunsigned(a.fp ^ b.fp, a.bit) & 1) = 1)"
+        f"a.variant = b.variant and a.rest = b.rest and a.fp < b.fp and bit_count(a.fp ^ b.fp) <= {max_bits}"
+        " and ((a.fp ^ b.fp) & a.left) != 0"
     )
     return a.join(b, near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
 
@@ -89,7 +111,8 @@ def fingerprint_groups(rows: DataFrame, max_bits: int) -> DataFrame:
     so a group of equal texts costs one row however large it is.
     """
     heads = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("head")), "simhash-heads")
-    roots = stored(connected_components(fingerprint_links(heads.select("fp"), max_bits)), "simhash-roots")
+    links = fingerprint_links(heads.select("fp"), max_bits, exact_segments(heads.count(), max_bits))
+    roots = stored(connected_components(links), "simhash-roots")
     joined = heads.join(roots, heads["fp"] == roots["node"], "left").select("fp", "head", F.coalesce("root", "fp").alias("root"))
     lowest = joined.groupBy("root").agg(F.min("head").alias("component_id"))
     return joined.join(lowest, "root").select("fp", "root", "component_id")

@@ -68,17 +68,22 @@ def test_simhash_groups_equal_brute_force(docs):
     assert found == expected
 
 
-def test_fingerprint_links_equal_brute_force(spark):
+@pytest.mark.parametrize("exact", range(4))
+def test_fingerprint_links_equal_brute_force(spark, exact):
     rng = random.Random(1)
     values = {rng.getrandbits(64) for _ in range(40)}
     for value in list(values):
         values |= {value ^ sum(1 << b for b in rng.sample(range(64), n)) for n in (1, 3, 4, 5)}
     signed = sorted(v - (1 << 64 if v >> 63 else 0) for v in values)
-    links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fp bigint"), 4)
+    links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fp bigint"), 4, exact)
     expected = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
     assert {tuple(r) for r in links.collect()} == expected
 
 
+def test_larger_tables_ask_for_more_equal_segments():
+    assert [simhash.exact_segments(n, 4) for n in (0, 10**6, 10**7, 10**9)] == [0, 0, 1, 2]
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
