@@ -1,17 +1,18 @@
 """The cleaning job: wide daily rows to the clean long table.
 
 Plan shape: Parquet scan with the data-type predicate pushed down, one shuffle
-of the wide rows by series and day, the melt (Generate), the quality and value
-filters, and a hash-aggregate that removes rows equal in every column. Equal
-rows share series and day, so neither the aggregate nor later groupings by
-series and day need another shuffle, and an account's rows spread over its meters and days.
+of the wide rows by series and day, an aggregate that brings the deliveries of
+one meter-channel-day together, and the melt (Generate) of their distinct
+readings. Repeats are removed before the melt, so no task holds or spills 24 rows
+for each row that was delivered. Later groupings by series and day need no other
+shuffle, and an account's rows spread over its meters and days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.operators.filters import (
@@ -20,9 +21,10 @@ from meterfold.operators.filters import (
     filter_slot_label,
     filter_value_present,
 )
+from meterfold.functions.columns import trimmed_sql
 from meterfold.functions.sql import ACCEPTED_SQL
 from meterfold.operators.melt import MELT_LABELED_SQL, melt_hourly, melt_hourly_sql, melt_labeled
-from meterfold.schema import ACCEPTED_DATA_TYPES, CLEAN_COLUMNS, GOOD_QC_CODES, SERIES_DAY_KEY, SORT_KEY
+from meterfold.schema import ACCEPTED_DATA_TYPES, CLEAN_COLUMNS, DESCRIPTIVE_COLUMNS, GOOD_QC_CODES, HOURS, SERIES_DAY_KEY, SORT_KEY
 
 
 def dedup_readings(long: DataFrame) -> DataFrame:
@@ -51,6 +53,38 @@ def passing_readings(
     )
 
 
+def clean_days(
+    wide: DataFrame,
+    types: Sequence[str] = ACCEPTED_DATA_TYPES,
+    good: Sequence[str] = GOOD_QC_CODES,
+    extra_cols: Sequence[str] = (),
+) -> DataFrame:
+    """The clean readings before the melt: one row per set of equal descriptive columns and code.
+
+    ``delivered`` holds the distinct deliveries of that day, each an array of 24
+    readings, null where an hour has no good one. Joins on descriptive columns are
+    best made here, on a 24th of the rows; ``hourly_readings`` does the rest.
+    """
+    ids = [*DESCRIPTIVE_COLUMNS, *extra_cols]
+    return (
+        wide.transform(filter_data_types, types)
+        .selectExpr(*[f"`{c}`" for c in ids], _readings_by_code(good))
+        .repartition(*SERIES_DAY_KEY)
+        .groupBy(*ids, "qc_code")
+        .agg(F.collect_set("readings").alias("delivered"))
+    )
+
+
+def hourly_readings(days: DataFrame) -> DataFrame:
+    """The distinct hourly readings of ``clean_days``; columns added to the days follow those of the clean table."""
+    carried = [c for c in days.columns if c != "delivered"]
+    return (
+        days.select(*carried, F.inline(_distinct_hours("delivered")))
+        .where(F.col("interval_value").isNotNull())
+        .select(*CLEAN_COLUMNS, *[c for c in carried if c not in CLEAN_COLUMNS])
+    )
+
+
 def clean_readings(
     wide: DataFrame,
     types: Sequence[str] = ACCEPTED_DATA_TYPES,
@@ -62,7 +96,24 @@ def clean_readings(
     ``extra_cols`` (for example ``received_at``) are carried and take part
     in duplicate removal.
     """
-    return passing_readings(wide, types, good, extra_cols).transform(dedup_readings)
+    return hourly_readings(clean_days(wide, types, good, extra_cols))
+
+
+def _readings_by_code(good: Sequence[str]) -> str:
+    """SQL text: a row per good code with the day's readings of that code, null for the other hours."""
+    # Adding zero turns a negative zero into the plain one, which it equals.
+    reading = "CASE WHEN {qc} = '{code}' AND NOT isnan(interval_{h}) THEN interval_{h} + 0D END"
+    of_code = lambda code: ", ".join(reading.format(qc=trimmed_sql(f"qc_{h}"), code=code, h=h) for h in HOURS)
+    return "inline(array(" + ", ".join(f"named_struct('qc_code', '{c}', 'readings', array({of_code(c)}))" for c in good) + "))"
+
+
+def _distinct_hours(delivered: str) -> Column:
+    """``interval_hour, interval_value`` of each distinct reading in a list of days; a single day has no repeats."""
+    cell = lambda hour, value: F.struct(hour.cast("int").alias("interval_hour"), value.alias("interval_value"))
+    single = F.array(*[cell(F.lit(h), F.col(delivered)[0][h - 1]) for h in HOURS])
+    values = lambda hour: F.array_distinct(F.transform(delivered, lambda day: F.get(day, hour - 1)))
+    several = F.transform(F.array(*map(F.lit, HOURS)), lambda hour: F.transform(values(hour), lambda value: cell(hour, value)))
+    return F.when(F.size(delivered) == 1, single).otherwise(F.flatten(several))
 
 
 def sort_readings(long: DataFrame) -> DataFrame:

@@ -55,3 +55,33 @@ def test_one_profile_is_one_cluster(spark):
 def test_cleaning_shuffles_wide_rows_once(spark):
     wide = spark.createDataFrame([(None,) * len(WIDE_SCHEMA)], WIDE_SCHEMA)
     assert clean_readings(wide)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def _delivery(meter, values, code="3", **others):
+    """A made-up wide row: the given readings from hour 1 on, all with one quality code."""
+    given = {"meter_number": meter, "account_number": "7", "data_type": "KWH", "start_date": dt.date(2024, 3, 1), **others}
+    given |= {f"interval_{h}": v for h, v in enumerate(values, 1)} | {f"qc_{h}": code for h in range(1, 25)}
+    return tuple(given.get(f.name) for f in WIDE_SCHEMA)
+
+
+def test_repeats_are_removed_before_days_become_hours(spark):
+    wide = spark.createDataFrame([_delivery("1", [1.0])], WIDE_SCHEMA)
+    plan = clean_readings(wide)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # the last step comes first
+
+
+def test_resends_add_only_changed_hours(spark):
+    nan = float("nan")
+    rows = [
+        _delivery("1", [1.0, 0.0, None, nan]),
+        _delivery("1", [1.0, -0.0, 5.0, 6.0], received_at=dt.datetime(2024, 3, 3)),
+        _delivery("1", [2.0, 0.0, 5.0], " 3 "),
+        _delivery("1", [1.0, 9.0], "4"),
+        _delivery("1", [1.0], serial_number="s"),
+    ]
+    wide = spark.createDataFrame(rows + rows, WIDE_SCHEMA)
+    key = lambda r: (r.serial_number or "", r.interval_hour, r.qc_code, r.interval_value)
+    plain = [("", 1, "3", 1.0), ("", 1, "3", 2.0), ("", 2, "3", 0.0), ("", 3, "3", 5.0), ("", 4, "3", 6.0), ("s", 1, "3", 1.0)]
+    assert sorted(map(key, clean_readings(wide).collect())) == plain
+    both = sorted(map(key, clean_readings(wide, good=("3", "4")).collect()))
+    assert both == sorted([*plain, ("", 1, "4", 1.0), ("", 2, "4", 9.0)])
