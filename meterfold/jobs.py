@@ -20,7 +20,7 @@ from meterfold.operators.filters import lookup_account
 from meterfold.operators.melt import melt_hourly as _melt_hourly
 from meterfold.operators.melt import melt_labeled as _melt_labeled
 from meterfold.plans import erasure, incremental, report
-from meterfold.plans.clean import clean_readings, sort_readings
+from meterfold.plans.clean import clean_days, clean_readings, hourly_readings, sort_readings
 from meterfold.plans.clean import preview_rows as clean_preview
 from meterfold.plans.clean import clean_readings_as_coded as _as_coded
 from meterfold.functions.sql import usage_sql, with_clean
@@ -220,7 +220,8 @@ def top_meters_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 
 
 def join_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reg.join_registry(_clean(spark, tables_dir), read_registry(spark, tables_dir))
+    days = clean_days(read_meter_days(spark, tables_dir))
+    return hourly_readings(reg.join_registry(days, read_registry(spark, tables_dir)))
 
 
 def service_type_usage(spark: SparkSession, tables_dir: str, service: str = "Residential") -> DataFrame:

@@ -23,11 +23,12 @@ def join_registry(clean: DataFrame, registry: DataFrame) -> DataFrame:
     """Inner join on account and meter: one row per matching registry row.
 
     Null keys never match and a key with several registry rows multiplies
-    its readings, as an inner join does.
+    its readings, as an inner join does. ``clean`` may hold readings or, to
+    shuffle fewer rows, whole days of them; its columns are kept.
     """
     reg = registry.select(*REGISTRY_KEY, "service_type", "rate_code", "install_date")
     return clean.join(reg, list(REGISTRY_KEY), "inner").select(
-        *CLEAN_COLUMNS, "service_type", "rate_code", "install_date"
+        *clean.columns, "service_type", "rate_code", "install_date"
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from meterfold.operators.profiles import kmeans_profiles
-from meterfold.plans.clean import clean_readings
+from meterfold.operators.registry import join_registry
+from meterfold.plans.clean import clean_days, clean_readings, hourly_readings
 from meterfold.plans.incremental import append_by_day, stored_days, unstored_rows
 from meterfold.schema import CLEAN_SCHEMA, REGISTRY_SCHEMA, WIDE_SCHEMA
 from meterfold.sources.daily_files import parse_daily_files
@@ -85,3 +86,18 @@ def test_resends_add_only_changed_hours(spark):
     assert sorted(map(key, clean_readings(wide).collect())) == plain
     both = sorted(map(key, clean_readings(wide, good=("3", "4")).collect()))
     assert both == sorted([*plain, ("", 1, "4", 1.0), ("", 2, "4", 9.0)])
+
+
+def _plan(df):
+    """The steps of a query, the last one first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_registry_is_joined_to_whole_days(spark):
+    wide = spark.createDataFrame([_delivery("1", [1.0, 2.0])], WIDE_SCHEMA)
+    home = {"account_number": "7", "meter_number": "1", "rate_code": "R1"}
+    registry = spark.createDataFrame([tuple(home.get(f.name) for f in REGISTRY_SCHEMA)] * 2, REGISTRY_SCHEMA)
+    joined = hourly_readings(join_registry(clean_days(wide), registry))
+    assert _plan(joined).index("Generate") < _plan(joined).index("Join")
+    assert joined.columns == join_registry(clean_readings(wide), registry).columns
+    assert sorted((r.interval_hour, r.rate_code) for r in joined.collect()) == [(1, "R1"), (1, "R1"), (2, "R1"), (2, "R1")]
