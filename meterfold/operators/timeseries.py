@@ -8,7 +8,7 @@ account is combined map-side like any other aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterfold.functions.columns import as_double, usage
@@ -141,53 +141,42 @@ def usage_anomaly_scores(clean: DataFrame, min_days: int = 7, threshold: float =
     ).select("*", (F.col("z").isNotNull() & (F.abs("z") > threshold)).alias("anomaly"))
 
 
+def hours_as_columns(clean: DataFrame) -> DataFrame:
+    """One row per series-day with its exact usage in columns ``1`` to ``24``, null without readings.
+
+    A single aggregate, so there is never a row per hour to keep in memory.
+    """
+    of_hour = lambda h: usage(F.when(F.col("interval_hour") == h, F.col("interval_value")))
+    return clean.groupBy(*SERIES_DAY_KEY).agg(*[of_hour(h).alias(str(h)) for h in HOURS])
+
+
 def pivot_clean_to_wide(clean: DataFrame) -> DataFrame:
     """One row per series-day with 24 hourly usage columns and the number filled."""
-    hourly = (
-        clean.groupBy(*SERIES_DAY_KEY)
-        .pivot("interval_hour", list(HOURS))
-        .agg(usage())
-    )
     cols = [as_double(F.col(str(h))).alias(f"usage_h{h}") for h in HOURS]
     filled = sum((F.col(str(h)).isNotNull().cast("int") for h in HOURS), F.lit(0))
-    return hourly.select(*SERIES_DAY_KEY, *cols, filled.cast("int").alias("n_hours"))
+    return hours_as_columns(clean).select(*SERIES_DAY_KEY, *cols, filled.cast("int").alias("n_hours"))
 
 
 def gap_fill_interpolation(clean: DataFrame) -> DataFrame:
     """24 rows per series-day; missing hours between observed ones are interpolated.
 
-    Hourly usage is pivoted into one row per series-day, exploded back to
-    24 rows, and filled from the nearest observed hour on each side with
-    windows over that series-day, which the pivot already co-located.
+    A missing hour is filled from the nearest observed hour on each side while
+    the day is still one row, so its 24 rows are neither shuffled nor sorted.
     """
-    hourly = (
-        clean.groupBy(*SERIES_DAY_KEY)
-        .pivot("interval_hour", list(HOURS))
-        .agg(usage())
-    )
-    cells = F.array(*[F.struct(F.lit(h).alias("interval_hour"), as_double(F.col(str(h))).alias("v")) for h in HOURS])
-    grid = hourly.select(*SERIES_DAY_KEY, F.inline(cells))
-    key = Window.partitionBy(*SERIES_DAY_KEY).orderBy("interval_hour")
-    before = key.rowsBetween(Window.unboundedPreceding, -1)
-    after = key.rowsBetween(1, Window.unboundedFollowing)
-    observed_hour = F.when(F.col("v").isNotNull(), F.col("interval_hour"))
-    framed = grid.select(
-        "*",
-        F.last("v", ignorenulls=True).over(before).alias("va"),
-        F.last(observed_hour, ignorenulls=True).over(before).alias("a"),
-        F.first("v", ignorenulls=True).over(after).alias("vb"),
-        F.first(observed_hour, ignorenulls=True).over(after).alias("b"),
-    )
-    between = F.col("v").isNull() & F.col("a").isNotNull() & F.col("b").isNotNull()
-    interpolated = F.col("va") + (F.col("vb") - F.col("va")) * (F.col("interval_hour") - F.col("a")) / (
-        F.col("b") - F.col("a")
-    )
-    return framed.select(
-        *SERIES_DAY_KEY,
-        "interval_hour",
-        F.when(F.col("v").isNotNull(), F.col("v")).when(between, interpolated).alias("value"),
-        between.alias("filled"),
-    )
+    cells = F.array(*[F.struct(F.lit(h).alias("hour"), as_double(F.col(str(h))).alias("v")) for h in HOURS])
+    days = hours_as_columns(clean).select(*SERIES_DAY_KEY, cells.alias("cells"))
+    days = days.withColumn("observed", F.filter("cells", lambda cell: cell["v"].isNotNull()))
+
+    def filled(cell: Column) -> Column:
+        hour = cell["hour"]
+        before = F.filter("observed", lambda other: other["hour"] < hour)
+        a, b = F.get(before, F.size(before) - 1), F.get(F.filter("observed", lambda other: other["hour"] > hour), 0)
+        between = a["v"] + (b["v"] - a["v"]) * (hour - a["hour"]) / (b["hour"] - a["hour"])
+        value = F.when(cell["v"].isNotNull(), cell["v"]).otherwise(between)
+        return F.struct(hour.alias("interval_hour"), value.alias("value"), cell["v"].isNull().alias("missing"))
+
+    rows = days.select(*SERIES_DAY_KEY, F.inline(F.transform("cells", filled)))
+    return rows.select(*SERIES_DAY_KEY, "interval_hour", "value", (F.col("missing") & F.col("value").isNotNull()).alias("filled"))
 
 
 _SERIES_DAY_SQL = "account_number, meter_number, data_type, start_date"

@@ -6,6 +6,7 @@ import datetime as dt
 
 from meterfold.operators.profiles import kmeans_profiles
 from meterfold.operators.registry import join_registry
+from meterfold.operators.timeseries import pivot_clean_to_wide
 from meterfold.plans.clean import clean_days, clean_readings, hourly_readings
 from meterfold.plans.incremental import append_by_day, stored_days, unstored_rows
 from meterfold.schema import CLEAN_SCHEMA, REGISTRY_SCHEMA, WIDE_SCHEMA
@@ -101,3 +102,7 @@ def test_registry_is_joined_to_whole_days(spark):
     assert _plan(joined).index("Generate") < _plan(joined).index("Join")
     assert joined.columns == join_registry(clean_readings(wide), registry).columns
     assert sorted((r.interval_hour, r.rate_code) for r in joined.collect()) == [(1, "R1"), (1, "R1"), (2, "R1"), (2, "R1")]
+
+
+def test_days_are_pivoted_in_one_aggregate(spark):
+    assert "pivotfirst" not in _plan(pivot_clean_to_wide(_readings(spark, dt.date(2024, 3, 1))))
