@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from meterfold.operators.profiles import kmeans_profiles
 from meterfold.operators.registry import join_registry
-from meterfold.operators.timeseries import pivot_clean_to_wide
+from meterfold.operators.timeseries import gap_fill_interpolation, pivot_clean_to_wide
 from meterfold.plans.clean import clean_days, clean_readings, hourly_readings
 from meterfold.plans.incremental import append_by_day, stored_days, unstored_rows
 from meterfold.schema import CLEAN_SCHEMA, REGISTRY_SCHEMA, WIDE_SCHEMA
@@ -106,3 +108,11 @@ def test_registry_is_joined_to_whole_days(spark):
 
 def test_days_are_pivoted_in_one_aggregate(spark):
     assert "pivotfirst" not in _plan(pivot_clean_to_wide(_readings(spark, dt.date(2024, 3, 1))))
+
+
+def test_gaps_are_filled_within_a_day(spark):
+    day = _readings(spark, dt.date(2024, 3, 1)).where("interval_hour in (2, 5)")
+    filled = gap_fill_interpolation(day.withColumn("interval_value", F.col("interval_hour").cast("double")))
+    assert "Window" not in _plan(filled)
+    rows = {r.interval_hour: (r.value, r.filled) for r in filled.collect()}
+    assert rows == {h: (None, False) for h in range(1, 25)} | {2: (2.0, False), 3: (3.0, True), 4: (4.0, True), 5: (5.0, False)}
