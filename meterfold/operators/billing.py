@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterfold.functions.columns import as_double, usage
+from meterfold.functions.columns import as_double
 from meterfold.functions.sql import as_double_sql, usage_sql
+from meterfold.operators.timeseries import hours_as_columns
 from meterfold.schema import HOURS, SERIES_HOUR_KEY, SERIES_KEY
 
 
@@ -17,42 +20,47 @@ def billing_load_history(clean: DataFrame) -> DataFrame:
     of the series' measured usage in the same hour on the same weekday
     (``weekday``), else in the same hour on any day (``hour``), else in all hours
     (``series``). Estimates never enter others. Readings without a date are left
-    out. A series has at most 24 rows a day here, and they are shuffled once: days
-    without readings are added by each day up to the next one.
+    out. A day stays one row until its 24 hours are written. Days are shuffled
+    once; those without readings are added by each day up to the next one.
     """
-    hourly = clean.where("start_date is not null").groupBy(*SERIES_HOUR_KEY).agg(usage().alias("measured"))
-    hour = F.col("interval_hour")
-    days = hourly.repartition(*SERIES_KEY).groupBy(*SERIES_KEY, "start_date").agg(
-        F.array(*[F.max(F.when(hour == h, F.col("measured"))) for h in HOURS]).alias("hours")
-    )
+    hours = [str(h) for h in HOURS]
+    days = hours_as_columns(clean.where("start_date is not null")).repartition(*SERIES_KEY)
     next_day = F.lead("start_date").over(Window.partitionBy(*SERIES_KEY).orderBy("start_date"))
-    until = F.coalesce(F.date_sub(next_day, 1), "start_date")
-    days = days.select("*", until.alias("until")).select(
-        *SERIES_KEY, "hours", F.posexplode(F.sequence("start_date", "until")).alias("after", "day")
-    )
-    rows = days.select(*SERIES_KEY, "after", F.col("day").alias("start_date"), F.posexplode("hours").alias("place", "measured"))
-    rows = rows.select(
+    days = days.select("*", F.coalesce(F.date_sub(next_day, 1), "start_date").alias("until"))
+    days = days.select(*SERIES_KEY, *hours, F.posexplode(F.sequence("start_date", "until")).alias("after", "day"))
+    days = days.select(
         *SERIES_KEY,
-        "start_date",
-        (F.col("place") + 1).alias("interval_hour"),
-        F.when(F.col("after") == 0, F.col("measured")).alias("measured"),  # days in between repeat the one before
-        F.weekday("start_date").alias("weekday"),
+        F.col("day").alias("start_date"),
+        F.weekday("day").alias("weekday"),
+        *[F.when(F.col("after") == 0, F.col(h)).alias(h) for h in hours],  # days in between repeat the one before
     )
 
-    def mean(*part: str) -> Column:
+    def mean(total: Column, count: Column, *part: str) -> Column:
         like = Window.partitionBy(*SERIES_KEY, *part)
-        return F.try_divide(as_double(F.sum("measured").over(like)), F.count("measured").over(like))
+        return F.try_divide(as_double(F.sum(total).over(like)), F.sum(count).over(like))
 
-    rows = rows.select(
+    there = {h: F.col(h).isNotNull().cast("int") for h in hours}
+    of_day = reduce(Column.__add__, [F.coalesce(F.col(h), F.lit(0)) for h in hours])
+    days = days.select(
         "*",
-        mean("interval_hour", "weekday").alias("of_weekday"),
-        mean("interval_hour").alias("of_hour"),
-        mean().alias("of_series"),
+        F.array(*[mean(F.col(h), there[h], "weekday") for h in hours]).alias("of_weekday"),
+        F.array(*[mean(F.col(h), there[h]) for h in hours]).alias("of_hour"),
+        mean(of_day, reduce(Column.__add__, there.values())).alias("of_series"),
     )
+    cells = [
+        F.struct(
+            F.lit(h).alias("interval_hour"),
+            as_double(F.col(str(h))).alias("measured"),
+            F.col("of_weekday")[h - 1].alias("of_weekday"),
+            F.col("of_hour")[h - 1].alias("of_hour"),
+        )
+        for h in HOURS
+    ]
+    rows = days.select(*SERIES_KEY, "start_date", "of_series", F.inline(F.array(*cells)))
     basis = F.when(F.col("measured").isNotNull(), "measured").when(F.col("of_weekday").isNotNull(), "weekday")
     return rows.select(
         *SERIES_HOUR_KEY,
-        F.coalesce(as_double(F.col("measured")), "of_weekday", "of_hour", "of_series").alias("usage"),
+        F.coalesce("measured", "of_weekday", "of_hour", "of_series").alias("usage"),
         basis.when(F.col("of_hour").isNotNull(), "hour").otherwise("series").alias("basis"),
     )
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from meterfold.operators.billing import billing_load_history
 from meterfold.operators.profiles import kmeans_profiles
 from meterfold.operators.registry import join_registry
 from meterfold.operators.timeseries import gap_fill_interpolation, pivot_clean_to_wide
@@ -116,3 +117,11 @@ def test_gaps_are_filled_within_a_day(spark):
     assert "Window" not in _plan(filled)
     rows = {r.interval_hour: (r.value, r.filled) for r in filled.collect()}
     assert rows == {h: (None, False) for h in range(1, 25)} | {2: (2.0, False), 3: (3.0, True), 4: (4.0, True), 5: (5.0, False)}
+
+
+def test_billing_hours_are_written_last(spark):
+    days = [_readings(spark, dt.date(2024, 3, d), hours=2) for d in (1, 3)]
+    history = billing_load_history(days[0].union(days[1]))
+    assert _plan(history).index("Generate") < _plan(history).index("Window")
+    found = {(r.start_date.day, r.interval_hour): (r.usage, r.basis) for r in history.collect()}
+    assert len(found) == 72 and found[1, 1] == (1.5, "measured") and found[2, 2] == (1.5, "hour") and found[3, 3] == (1.5, "series")
