@@ -91,12 +91,16 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int, exact: int = 0) ->
     one bit in some segment. They agree there when that bit is left out, so an
     equality join of these variants finds every pair; the whole distance is checked
     inside the join. ``exact`` more segments have to be equal, which suits large tables.
+
+    Both sides are shuffled whatever their estimated size: Spark judges them by
+    the fingerprints before each is repeated for its variants, and would
+    broadcast many times what it expects through the driver.
     """
     signed = lambda masks: F.lit(np.array(masks, np.uint64).view(np.int64).tolist())
     kept, left = map(signed, _variants(max_bits, exact))
     index = fingerprints.select("fp", F.posexplode(kept).alias("variant", "mask"))
     index = index.select("fp", "variant", F.col("fp").bitwiseAND(F.col("mask")).alias("rest"), F.get(left, "variant").alias("left"))
-    a, b = index.alias("a"), index.alias("b")
+    a, b = index.hint("merge").alias("a"), index.alias("b")
     near = F.expr(
         f"a.variant = b.variant and a.rest = b.rest and a.fp < b.fp and bit_count(a.fp ^ b.fp) <= {max_bits}"
         " and ((a.fp ^ b.fp) & a.left) != 0"
