@@ -80,6 +80,13 @@ def test_fingerprint_links_equal_brute_force(spark, exact):
     assert {tuple(r) for r in links.collect()} == expected
 
 
+def test_fingerprint_variants_are_never_broadcast(spark, tmp_path):
+    # Read from files, these rows are estimated as a few kilobytes before each is repeated 64 times.
+    spark.range(1000).selectExpr("xxhash64(id) as fp").write.parquet(str(tmp_path / "fingerprints"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "fingerprints")), 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_larger_tables_ask_for_more_equal_segments():
     assert [simhash.exact_segments(n, 4) for n in (0, 10**6, 10**7, 10**9)] == [0, 0, 1, 2]
 
