@@ -14,7 +14,15 @@ from meterfold.plans.clean import clean_days, clean_readings, hourly_readings
 from meterfold.plans.incremental import append_by_day, stored_days, unstored_rows
 from meterfold.schema import CLEAN_SCHEMA, REGISTRY_SCHEMA, WIDE_SCHEMA
 from meterfold.sources.daily_files import parse_daily_files
-from meterfold.sources.sinks import publish_registry, read_clean_by_date, read_registry_csv, write_clean_by_date
+from meterfold.sources.sinks import (
+    publish_registry,
+    read_clean_by_date,
+    read_clean_csv,
+    read_registry_csv,
+    write_clean_by_date,
+    write_csv,
+    write_one_csv,
+)
 
 
 def _readings(spark, day, meter="1", hours=24):
@@ -125,3 +133,19 @@ def test_billing_hours_are_written_last(spark):
     assert _plan(history).index("Generate") < _plan(history).index("Window")
     found = {(r.start_date.day, r.interval_hour): (r.usage, r.basis) for r in history.collect()}
     assert len(found) == 72 and found[1, 1] == (1.5, "measured") and found[2, 2] == (1.5, "hour") and found[3, 3] == (1.5, "series")
+
+
+def test_one_csv_file_is_formatted_by_many_tasks(spark, tmp_path):
+    # Made-up serial numbers that a CSV file could garble.
+    serials = [None, "", " a ", 'q"uote', "c,omma", "line\nbreak", "\\N", "ü"]
+    day = _readings(spark, dt.date(2024, 3, 1), hours=8)
+    clean = day.withColumn("serial_number", F.element_at(F.array(*map(F.lit, serials)), F.col("interval_hour")))
+    ordered = clean.repartitionByRange(4, "interval_hour").sortWithinPartitions("interval_hour")
+    write_one_csv(ordered, str(tmp_path / "one"))
+    write_csv(ordered.coalesce(1), str(tmp_path / "plain"))
+    one, plain = (next((tmp_path / name).glob("*.csv")).read_text() for name in ("one", "plain"))
+    assert one == plain and one.count("\n") == 9
+    assert [r.serial_number for r in read_clean_csv(spark, str(tmp_path / "one")).orderBy("interval_hour").collect()] == serials
+    write_one_csv(clean.limit(0), str(tmp_path / "one"))
+    assert read_clean_csv(spark, str(tmp_path / "one")).count() == 0
+    assert next((tmp_path / "one").glob("*.csv")).read_text().startswith("dt,")
