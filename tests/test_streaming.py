@@ -55,6 +55,37 @@ def test_hourly_usage_and_completeness_streams(spark):
     assert len(rows) == 1 and rows[0].completed_at == t0 + dt.timedelta(hours=30)
 
 
+def _rows_in_state(query):
+    return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+
+def _corrected_twice(spark, landing):
+    """Three deliveries of one day: the second corrects hour 7 and brings hour 5, the third repeats the first."""
+    t0 = dt.datetime(2024, 3, 6, 1, 0, 0)
+    first = dict(values={h: 2.0 for h in HOURS}, qc={5: "9"})
+    for i, cells in enumerate((first, dict(values={h: 2.0 for h in HOURS} | {7: 3.0}), first)):
+        row = wide_row("A9", "M90", "KWH", received=t0 + dt.timedelta(hours=i), **cells)
+        _land(spark.createDataFrame([row], WIDE_SCHEMA), landing, f"{i:04d}")
+    return readings.wide_stream(spark, os.path.join(landing, "*"), 1)
+
+
+def test_clean_stream_keeps_days_and_adds_only_changed_hours(spark, tmp_path):
+    wide = _corrected_twice(spark, str(tmp_path / "landing"))
+    query = readings.start_clean_readings(wide, str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    got = [(r.interval_hour, r.interval_value) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert sorted(got) == sorted([(h, 2.0) for h in HOURS] + [(7, 3.0)])
+    assert _rows_in_state(query) == 1
+
+
+def test_a_repeated_batch_adds_only_what_is_missing(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = spark.createDataFrame([("a", None), ("b", 1)], "name string, n int")
+    readings.append_once(rows, out, 0)
+    readings.append_once(rows.unionByName(spark.createDataFrame([("c", 2)], rows.schema)), out, 0)
+    assert sorted(r.name for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
+
+
 def test_daily_files_ingest_takes_each_file_name_once(spark):
     from test_daily_files import AT, BLOCKED, IDS, QCS, VALUES, line
 
