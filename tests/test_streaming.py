@@ -86,6 +86,15 @@ def test_a_repeated_batch_adds_only_what_is_missing(spark, tmp_path):
     assert sorted(r.name for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
 
 
+def test_hourly_usage_stream_keeps_days_and_counts_changed_hours(spark, tmp_path):
+    wide, log = _corrected_twice(spark, str(tmp_path / "landing")), str(tmp_path / "log")
+    query = readings.start_hourly_usage(wide, log, str(tmp_path / "ck"))
+    query.awaitTermination()
+    totals = {r.interval_hour: r.usage for r in readings.latest_hourly_usage(spark, log).collect()}
+    assert totals == {h: 2.0 for h in HOURS} | {7: 5.0}
+    assert _rows_in_state(query) == 1
+
+
 def test_daily_files_ingest_takes_each_file_name_once(spark):
     from test_daily_files import AT, BLOCKED, IDS, QCS, VALUES, line
 
