@@ -95,6 +95,13 @@ def test_hourly_usage_stream_keeps_days_and_counts_changed_hours(spark, tmp_path
     assert _rows_in_state(query) == 1
 
 
+def test_completeness_stream_reports_a_day_once_without_python(spark, tmp_path):
+    wide, out = _corrected_twice(spark, str(tmp_path / "landing")), str(tmp_path / "out")
+    assert "Python" not in readings.series_completions(wide)._jdf.queryExecution().analyzed().toString()
+    readings.start_series_completeness(wide, out, str(tmp_path / "ck")).awaitTermination()
+    assert [r.completed_at for r in spark.read.parquet(out).collect()] == [dt.datetime(2024, 3, 6, 2, 0, 0)]
+
+
 def test_daily_files_ingest_takes_each_file_name_once(spark):
     from test_daily_files import AT, BLOCKED, IDS, QCS, VALUES, line
 
