@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
+from fixtures import hand_wide
 from meterfold.operators.billing import billing_load_history
 from meterfold.operators.profiles import kmeans_profiles
 from meterfold.operators.registry import join_registry
@@ -13,6 +15,7 @@ from meterfold.operators.timeseries import gap_fill_interpolation, pivot_clean_t
 from meterfold.plans.clean import clean_days, clean_readings, hourly_readings
 from meterfold.plans.incremental import append_by_day, stored_days, unstored_rows
 from meterfold.schema import CLEAN_SCHEMA, REGISTRY_SCHEMA, WIDE_SCHEMA
+from meterfold.sources import sinks
 from meterfold.sources.daily_files import parse_daily_files
 from meterfold.sources.sinks import (
     publish_registry,
@@ -149,3 +152,21 @@ def test_one_csv_file_is_formatted_by_many_tasks(spark, tmp_path):
     write_one_csv(clean.limit(0), str(tmp_path / "one"))
     assert read_clean_csv(spark, str(tmp_path / "one")).count() == 0
     assert next((tmp_path / "one").glob("*.csv")).read_text().startswith("dt,")
+
+
+def test_both_files_of_an_export_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # passed only by two writers at once
+
+    def meeting(write):
+        def wait_and_write(*args):
+            both.wait()
+            return write(*args)
+
+        return wait_and_write
+
+    for name in ("_one_or_many", "write_one_csv"):
+        monkeypatch.setattr(sinks, name, meeting(getattr(sinks, name)))
+    clean = clean_readings(hand_wide(spark))
+    sinks.export_clean(clean, str(tmp_path / "parquet"), str(tmp_path / "csv"))
+    for got in (spark.read.parquet(str(tmp_path / "parquet")), read_clean_csv(spark, str(tmp_path / "csv"))):
+        assert got.exceptAll(clean).count() == 0 and got.count() == 92
