@@ -78,6 +78,14 @@ def test_clean_stream_keeps_days_and_adds_only_changed_hours(spark, tmp_path):
     assert _rows_in_state(query) == 1
 
 
+def test_clean_stream_keeps_the_sign_of_a_zero(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark.createDataFrame([wide_row("A9", "M90", "KWH", values={7: -0.0})], WIDE_SCHEMA), landing, "0001")
+    wide = readings.wide_stream(spark, os.path.join(landing, "*"), 1)
+    readings.start_clean_readings(wide, out, str(tmp_path / "ck")).awaitTermination()
+    assert [str(r.interval_value) for r in spark.read.parquet(out).where("interval_hour = 7").collect()] == ["-0.0"]
+
+
 def test_a_repeated_batch_adds_only_what_is_missing(spark, tmp_path):
     out = str(tmp_path / "out")
     rows = spark.createDataFrame([("a", None), ("b", 1)], "name string, n int")
