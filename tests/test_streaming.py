@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from fixtures import hand_wide, wide_row
@@ -103,6 +104,18 @@ def test_hourly_usage_stream_keeps_days_and_counts_changed_hours(spark, tmp_path
     assert _rows_in_state(query) == 1
 
 
+def test_completeness_code_is_short_enough_to_be_compiled(spark, capsys):
+    rows = [wide_row("A9", "M90", "KWH", values={h: 2.0 for h in HOURS})]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans have no code before they run
+    try:
+        readings.series_completions(spark.createDataFrame(rows, WIDE_SCHEMA)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # bytes; the JVM only interprets longer methods
+
+
 def test_completeness_stream_reports_a_day_once_without_python(spark, tmp_path):
     wide, out = _corrected_twice(spark, str(tmp_path / "landing")), str(tmp_path / "out")
     assert "Python" not in readings.series_completions(wide)._jdf.queryExecution().analyzed().toString()
