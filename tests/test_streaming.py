@@ -104,6 +104,15 @@ def test_hourly_usage_stream_keeps_days_and_counts_changed_hours(spark, tmp_path
     assert _rows_in_state(query) == 1
 
 
+def test_added_days_hold_each_new_reading_once(spark):
+    full = {h: 2.0 for h in HOURS}
+    rows = [wide_row("A9", "M90", "KWH", values=full | changed) for changed in ({}, {7: 3.0}, {7: 3.0, 8: 4.0}, {})]
+    days = readings.added_days(spark.createDataFrame(rows, WIDE_SCHEMA)).collect()
+    assert len(days) == 3  # distinct deliveries, not their hours
+    values = {h: sorted(d.readings[h - 1] for d in days if d.readings[h - 1] is not None) for h in HOURS}
+    assert values == {h: [2.0] for h in HOURS} | {7: [2.0, 3.0], 8: [2.0, 4.0]}
+
+
 def test_completeness_code_is_short_enough_to_be_compiled(spark, capsys):
     rows = [wide_row("A9", "M90", "KWH", values={h: 2.0 for h in HOURS})]
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
