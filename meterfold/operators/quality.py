erase_account: set failing readings aside without grouping them

Symptom: Storing the rejected readings before an erasure spilled to disk, because every reading was held in a table of groups only to find repeats.
Evidence: On 1.09 million wide rows (90 MB; 8 tasks sharing a 2 GB heap, from Spark's event log) the job spilled 1,201 MB to disk and 17,283 MB of memory, 868 and 12,937 MB of them in that one grouping.
Fix: Failing readings all come back, so they are only filtered. Just the days that were delivered more than once are compared for repeated good readings. This holds for quarantine_rejected_readings too.
Effect: at 1 GB of input CPU 2978 -> 2035 s, shuffle 7.85 -> 7.93 GB, spill 9.71 -> 0.07 GB, read 1.84 -> 2.76 GB, longest task 55 -> 24 s, peak JVM execution memory of a task 2945 -> 906 MB; at 6 GB of input CPU 15493 -> 9096 s, shuffle 49.12 -> 49.05 GB, spill 60.53 -> 0.07 GB, read 11.23 -> 16.70 GB, longest task 58 -> 28 s, peak JVM execution memory of a task 3851 -> 906 MB; with hot keys, at 1 GB of input CPU 2982 -> 1892 s, shuffle 7.92 -> 7.85 GB, spill 10.01 -> 0.34 GB, read 1.82 -> 2.74 GB, longest task 55 -> 20 s, peak JVM execution memory of a task 2248 -> 906 MB.

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from meterfold.functions.columns import hours_since_midnight_utc, is_missing_value, trimmed_sql
 from meterfold.functions.sql import ACCEPTED_SQL, with_clean
+from meterfold.operators.filters import filter_data_types
 from meterfold.operators.melt import MELT_HOURLY_SQL, melt_hourly
 from meterfold.plans.clean import CLEAN_READINGS_SQL, clean_readings
 from meterfold.schema import (
     ACCEPTED_DATA_TYPES,
     CLEAN_COLUMNS,
+    DELIVERY_KEY,
     GOOD_QC_CODES,
     HOURS,
     SERIES_DAY_KEY,
@@ -124,23 +126,27 @@ def rejection_reason():
 def quarantine_rejected_readings(wide: DataFrame) -> DataFrame:
     """Every melted reading that misses the clean table, with its first failing reason.
 
-    Wide rows are shuffled once, by series and day. Equal readings then meet in
-    one task, where they are counted: all copies of a failing reading come back,
-    and all but the first of a passing one, as ``duplicate``. Copies are written
+    All copies of a failing reading come back, so these are only filtered. Of a
+    passing one all but the first come back, as ``duplicate``; only readings of days
+    that were delivered more than once are counted for that. Copies are written
     out in bounded chunks, so even a huge group of identical rows never builds
     one large array.
     """
-    long = melt_hourly(wide.repartition(*SERIES_DAY_KEY)).withColumn("reason", rejection_reason())
-    groups = long.groupBy(*CLEAN_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("copies"))
-    rejected = groups.withColumn("copies", F.col("copies") - F.col("reason").isNull().cast("long")).where("copies > 0")
+    # Adding zero turns a negative zero into the plain one, as grouping does.
+    plain = {c: F.col(c) + F.lit(0.0) for c in ("conversion_factor", "interval_value")}
+    failing = melt_hourly(wide).withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull()).withColumns(plain)
+
+    accepted = wide.transform(filter_data_types)
+    again = accepted.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("deliveries")).where("deliveries > 1")
+    same_day = [accepted[c].eqNullSafe(again[c]) for c in DELIVERY_KEY]
+    # The few keys are hashed, so the wide rows aren't sorted for the join.
+    repeated = melt_hourly(accepted.join(again.hint("shuffle_hash"), same_day, "left_semi"))
+    groups = repeated.where(rejection_reason().isNull()).groupBy(*CLEAN_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("copies"))
     full = F.array_repeat(F.lit(_EXPAND_CHUNK), (F.col("copies") / _EXPAND_CHUNK).cast("int"))
     chunks = F.array_append(full, (F.col("copies") % _EXPAND_CHUNK).cast("int"))
     copy = F.explode(F.array_repeat(F.lit(0), F.col("chunk")))
-    return (
-        rejected.withColumn("chunk", F.explode(chunks))
-        .withColumn("copy", copy)
-        .select(*CLEAN_COLUMNS, F.coalesce("reason", F.lit("duplicate")).alias("reason"))
-    )
+    duplicates = groups.where("copies > 0").withColumn("chunk", F.explode(chunks)).withColumn("copy", copy)
+    return failing.select(*CLEAN_COLUMNS, "reason").union(duplicates.select(*CLEAN_COLUMNS, F.lit("duplicate").alias("reason")))
 
 
 def duplicate_wide_rows(wide: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ import threading
 
 from pyspark.sql import functions as F
 
-from fixtures import hand_wide
+from fixtures import hand_wide, wide_row
 from meterfold.operators.billing import billing_load_history
 from meterfold.operators.profiles import kmeans_profiles
 from meterfold.operators.registry import join_registry
 from meterfold.operators.timeseries import gap_fill_interpolation, pivot_clean_to_wide
 from meterfold.plans.clean import clean_days, clean_readings, hourly_readings
+from meterfold.operators.quality import quarantine_rejected_readings
 from meterfold.plans.incremental import append_by_day, stored_days, unstored_rows
 from meterfold.schema import CLEAN_SCHEMA, REGISTRY_SCHEMA, WIDE_SCHEMA
 from meterfold.sources import sinks
@@ -170,3 +171,15 @@ def test_both_files_of_an_export_are_written_at_the_same_time(spark, tmp_path, m
     sinks.export_clean(clean, str(tmp_path / "parquet"), str(tmp_path / "csv"))
     for got in (spark.read.parquet(str(tmp_path / "parquet")), read_clean_csv(spark, str(tmp_path / "csv"))):
         assert got.exceptAll(clean).count() == 0 and got.count() == 92
+
+
+def test_failing_readings_are_set_aside_without_grouping_them(spark):
+    bad = wide_row(None, "M1", "KWH", qc={1: "9"}, values={1: -0.0, 2: float("nan"), 3: -0.0})
+    rows = [bad, bad, wide_row(None, "M1", "KWH", values={3: 5.0}, channel=2), wide_row("A1", "M2", None)]
+    rejected = quarantine_rejected_readings(spark.createDataFrame(rows, WIDE_SCHEMA))
+    found = rejected.groupBy("meter_number", "reason").count().collect()
+    # All copies of the failing readings, and one of each good one that came twice.
+    assert {tuple(r) for r in found} == {("M1", "qc", 2), ("M1", "value", 2), ("M1", "duplicate", 22), ("M2", "data_type", 24)}
+    assert {str(r.interval_value) for r in rejected.where("interval_hour IN (1, 3) AND meter_number = 'M1'").collect()} == {"0.0"}
+    failing = rejected._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "Generate" in failing and "Aggregate" not in failing and "Repartition" not in failing
