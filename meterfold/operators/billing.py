@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterfold.functions.columns import as_double
@@ -21,32 +21,38 @@ def billing_load_history(clean: DataFrame) -> DataFrame:
     (``weekday``), else in the same hour on any day (``hour``), else in all hours
     (``series``). Estimates never enter others. Readings without a date are left
     out. A day stays one row until its 24 hours are written. Days are shuffled
-    once; those without readings are added by each day up to the next one.
+    once; those without readings are added by each day up to the next one. The means
+    of a series are taken while its days are in order, and only they are carried on.
     """
     hours = [str(h) for h in HOURS]
     days = hours_as_columns(clean.where("start_date is not null")).repartition(*SERIES_KEY)
     next_day = F.lead("start_date").over(Window.partitionBy(*SERIES_KEY).orderBy("start_date"))
     days = days.select("*", F.coalesce(F.date_sub(next_day, 1), "start_date").alias("until"))
-    days = days.select(*SERIES_KEY, *hours, F.posexplode(F.sequence("start_date", "until")).alias("after", "day"))
-    days = days.select(
-        *SERIES_KEY,
-        F.col("day").alias("start_date"),
-        F.weekday("day").alias("weekday"),
-        *[F.when(F.col("after") == 0, F.col(h)).alias(h) for h in hours],  # days in between repeat the one before
-    )
 
-    def mean(total: Column, count: Column, *part: str) -> Column:
-        like = Window.partitionBy(*SERIES_KEY, *part)
-        return F.try_divide(as_double(F.sum(total).over(like)), F.sum(count).over(like))
+    def mean(total: Column, count: Column) -> Column:
+        return F.try_divide(as_double(total), count)
+
+    def hourly_means(like: WindowSpec) -> Column:
+        return F.array(*[mean(F.sum(h).over(like), F.count(h).over(like)) for h in hours])
 
-    there = {h: F.col(h).isNotNull().cast("int") for h in hours}
+    series = Window.partitionBy(*SERIES_KEY)
     of_day = reduce(Column.__add__, [F.coalesce(F.col(h), F.lit(0)) for h in hours])
+    n_hours = reduce(Column.__add__, [F.col(h).isNotNull().cast("int") for h in hours])
     days = days.select(
         "*",
-        F.array(*[mean(F.col(h), there[h], "weekday") for h in hours]).alias("of_weekday"),
-        F.array(*[mean(F.col(h), there[h]) for h in hours]).alias("of_hour"),
-        mean(of_day, reduce(Column.__add__, there.values())).alias("of_series"),
+        hourly_means(series).alias("of_hour"),
+        mean(F.sum(of_day).over(series), F.sum(n_hours).over(series)).alias("of_series"),
+    )
+    means = ("of_hour", "of_series")
+    days = days.select(*SERIES_KEY, *hours, *means, F.posexplode(F.sequence("start_date", "until")).alias("after", "day"))
+    days = days.select(
+        *SERIES_KEY,
+        F.col("day").alias("start_date"),
+        F.weekday("day").alias("weekday"),
+        *[F.when(F.col("after") == 0, F.col(h)).alias(h) for h in hours],  # days in between repeat the one before
+        *means,
     )
+    days = days.select("*", hourly_means(Window.partitionBy(*SERIES_KEY, "weekday")).alias("of_weekday"))
     cells = [
         F.struct(
             F.lit(h).alias("interval_hour"),

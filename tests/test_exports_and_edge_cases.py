@@ -183,3 +183,13 @@ def test_failing_readings_are_set_aside_without_grouping_them(spark):
     assert {str(r.interval_value) for r in rejected.where("interval_hour IN (1, 3) AND meter_number = 'M1'").collect()} == {"0.0"}
     failing = rejected._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
     assert "Generate" in failing and "Aggregate" not in failing and "Repartition" not in failing
+
+
+def test_billing_history_sorts_its_days_once_for_the_series_and_once_for_weekdays(spark):
+    first, third = dt.date(2024, 3, 1), dt.date(2024, 3, 3)
+    days = [wide_row(None, "M1", "KWH", values={1: value, 2: None}, day=day) for day, value in ((first, 2.0), (third, 4.0), (third, 4.0))]
+    history = billing_load_history(clean_readings(spark.createDataFrame(days, WIDE_SCHEMA)))
+    found = {(r.start_date.day, r.interval_hour): (round(r.usage, 6), r.basis) for r in history.where("interval_hour < 3").collect()}
+    of_all = round((2.0 + 4.0 + 2 * 22) / 46, 6)
+    assert found == {(1, 1): (2.0, "measured"), (2, 1): (3.0, "hour"), (3, 1): (4.0, "measured")} | {(d, 2): (of_all, "series") for d in (1, 2, 3)}
+    assert history._jdf.queryExecution().executedPlan().toString().count("+- Sort [") == 2
